@@ -15,13 +15,16 @@ def greedy_reach_order(pairs: DataFrame) -> DataFrame:
     distributed aggregation over the pairs whose household is still
     uncovered: the campaign with the largest gain (smallest id on ties) is
     picked, and its households are removed from the remaining pairs.  The
-    remaining pairs shrink every step and are checkpointed, so lineage stays
-    short and a lost executor only recomputes one step.  The number of steps
-    is at most the number of campaigns.
+    remaining pairs stay hash-partitioned by household, so removing a
+    campaign's households is a join inside each partition without a
+    shuffle; they shrink every step and are checkpointed, so lineage stays
+    one step long and a lost executor recomputes at most one step.  The
+    number of steps is at most the number of campaigns.
     """
     spark = pairs.sparkSession
     remaining = cut_lineage(pairs.where(F.col("campaign_id").isNotNull())
-                            .select("campaign_id", "luid").distinct())
+                            .select("campaign_id", "luid").distinct()
+                            .repartition("luid"))
     steps = []
     covered = 0
     while True:

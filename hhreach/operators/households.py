@@ -8,8 +8,8 @@ numeric ordering is requested; missing ages lose.  Remaining ties go to a
 member of the majority gender, then to the smallest person_id.
 
 The whole choice is one grouped aggregation keyed by household: the gender
-counts and the best candidate of each gender are found in the same pass and
-the winner is picked afterwards.  This needs a single shuffle, and partial
+counts and the best candidate among females, among males and among everyone
+else are found in the same pass, and the winner is picked afterwards.  This needs a single shuffle, and partial
 aggregation collapses a household on the map side, so one very large
 household cannot overload a task.
 """
@@ -82,16 +82,19 @@ def household_representatives(persons: DataFrame, age_order: str = "raw") -> Dat
     members = persons.where(F.col("household_id").isNotNull())
     # Grouping by the text id equals grouping by the numeric id, and leaves
     # the profile hash-partitioned on the join key of both reports.
+    other = ~F.coalesce(gender.isin(FEMALE, MALE), F.lit(False))
+    candidate = _candidate(age)
     grouped = members.groupBy(F.col("household_id").cast("string").alias("luid")).agg(
         F.count_if(gender == FEMALE).alias("f"),
         F.count_if(gender == MALE).alias("m"),
-        F.max(F.when(gender == FEMALE, _candidate(age))).alias("best_f"),
-        F.max(F.when(gender == MALE, _candidate(age))).alias("best_m"),
-        F.max(_candidate(age)).alias("best_any"),
+        F.max(F.when(gender == FEMALE, candidate)).alias("best_f"),
+        F.max(F.when(gender == MALE, candidate)).alias("best_m"),
+        F.max(F.when(other, candidate)).alias("best_other"),
     )
+    # Each member feeds exactly one candidate, so each row builds one struct.
     chosen = (F.when(F.col("f") > F.col("m"), F.col("best_f"))
                .when(F.col("m") > F.col("f"), F.col("best_m"))
-               .otherwise(F.col("best_any")))
+               .otherwise(F.greatest("best_f", "best_m", "best_other")))
     return grouped.select("luid", chosen.getField("person").alias("person"))
 
 
