@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hhreach.functions.expressions import in_window
+from hhreach.functions.expressions import in_window, parse_int
 from hhreach.params import RunParams
 from hhreach.schemas import SALES_KEYS
 
@@ -33,7 +33,7 @@ def strict_reference(qualifies: Column) -> Column:
     qualify never raises.
     """
     ref = F.col("subcampaign_ref")
-    parsed = ref.try_cast("long")
+    parsed = parse_int(ref)
     return (F.when(ref.isNull(), F.lit(None).cast("long"))
              .when(parsed.isNotNull(), parsed)
              .when(qualifies, F.raise_error(F.concat(F.lit(BAD_REFERENCE), ref.cast("string")))
@@ -52,7 +52,7 @@ def matched_credits(transactions: DataFrame, cmap: DataFrame, params: RunParams
     """
     if params is None:
         credits = transactions.select(
-            F.col("subcampaign_ref").try_cast("long").alias("_ref"), *columns)
+            parse_int("subcampaign_ref").alias("_ref"), *columns)
     else:
         qualifies = qualifying_credits(transactions, params)
         credits = transactions.where(qualifies).select(

@@ -153,7 +153,7 @@ def late_arrival_monitor(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def orphan_transactions(transactions: DataFrame, cmap: DataFrame, qualifies) -> DataFrame:
     """Qualifying credits whose reference matches no current sub-campaign, per reference."""
     credits = transactions.where(qualifies).select(
-        F.col("subcampaign_ref").try_cast("long").alias("subcampaign_number"),
+        parse_int("subcampaign_ref").alias("subcampaign_number"),
         "attributed_amount")
     known = cmap.select("subcampaign_number").where(F.col("subcampaign_number").isNotNull())
     orphans = credits.join(known, "subcampaign_number", "left_anti")

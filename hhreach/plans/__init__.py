@@ -5,7 +5,8 @@ parameters; the defaults reproduce the standard reporting run.
 
 The ``sql`` folder holds, for many jobs, an independent SQL statement of
 what the job returns over the same input tables.  A statement may embed
-another as a subquery by writing ``{{name}}``.
+another as a subquery by writing ``{{name}}``; names starting with an
+underscore are shared parts that state no job of their own.
 """
 
 from __future__ import annotations
@@ -24,4 +25,5 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     folder = resources.files("hhreach.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
