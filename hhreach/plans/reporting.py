@@ -64,6 +64,18 @@ def conversion_report(spark: SparkSession, data_dir: str, params: RunParams | No
     return _write_and_read(spark, report, f"{_root(spark, output_dir)}/{table}")
 
 
+def conversion_report_result(spark: SparkSession, data_dir: str,
+                             params: RunParams | None = None) -> DataFrame:
+    """The conversion report computed from the input tables, without writing a table.
+
+    Unlike ``conversion_report`` the result never reads a stored table, so it
+    stays valid when a later run replaces that table.
+    """
+    ctx = RunContext(spark, data_dir, params)
+    ctx.require(*CONVERSION_INPUTS)
+    return conversion_report_frame(ctx)
+
+
 def conversion_report_no_fanout(spark: SparkSession, data_dir: str,
                                 params: RunParams | None = None,
                                 output_dir: str | None = None) -> DataFrame:
