@@ -185,6 +185,33 @@ def exposed_buyer_rate(exposed_luids: DataFrame, listed_sales: DataFrame,
                       _ratio(F.col("buying_hhs"), F.col("exposed_hhs")).alias("buyer_rate"))
 
 
+def conversion_lift(exposed_luids: DataFrame, listed_sales: DataFrame,
+                    profile: DataFrame) -> DataFrame:
+    """Buyer rates of exposed and unexposed profiled households per segment, and their ratio.
+
+    Unexposed profiled households serve as the comparison group: lift is the
+    exposed buyer rate over the unexposed one.  Each household is flagged by
+    two joins on luid against distinct luid sets, then all four counts come
+    from one grouped aggregation.
+    """
+    exposed = exposed_luids.select("luid").distinct().withColumn("_exposed", F.lit(True))
+    buyers = (listed_sales.where(F.col("luid").isNotNull()).select("luid").distinct()
+              .withColumn("_buyer", F.lit(True)))
+    flagged = profile.join(exposed, "luid", "left").join(buyers, "luid", "left")
+    seen, bought = F.col("_exposed").isNotNull(), F.col("_buyer").isNotNull()
+    per = flagged.groupBy(*GROUP_COLUMNS).agg(
+        F.count_if(seen).cast("long").alias("exposed_hhs"),
+        F.count_if(seen & bought).cast("long").alias("exposed_buyers"),
+        F.count_if(~seen).cast("long").alias("unexposed_hhs"),
+        F.count_if(~seen & bought).cast("long").alias("unexposed_buyers"))
+    exposed_rate = _ratio(F.col("exposed_buyers"), F.col("exposed_hhs"))
+    unexposed_rate = _ratio(F.col("unexposed_buyers"), F.col("unexposed_hhs"))
+    return per.select(*GROUP_COLUMNS, "exposed_hhs", "exposed_buyers", "unexposed_hhs",
+                      "unexposed_buyers", exposed_rate.alias("exposed_rate"),
+                      unexposed_rate.alias("unexposed_rate"),
+                      _ratio(exposed_rate, unexposed_rate).alias("lift"))
+
+
 def feed_overlap_reach(tagged_rows: DataFrame, feeds: int = 2) -> DataFrame:
     """Households per campaign seen only in the first feed, only in the second, or in both.
 

@@ -210,6 +210,12 @@ def exposed_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.exposed_buyer_rate(ctx.exposed_luids, ctx.listed_sales, ctx.profile)
 
 
+def conversion_lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed against unexposed buyer rates of profiled households, per segment."""
+    ctx = _ctx(spark, data_dir)
+    return I.conversion_lift(ctx.exposed_luids, ctx.listed_sales, ctx.profile)
+
+
 def feed_overlap_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed campaign, households reached by one feed only or by both."""
     ctx = _ctx(spark, data_dir)
