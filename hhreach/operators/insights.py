@@ -48,6 +48,28 @@ def impression_frequency_distribution(summary: DataFrame) -> DataFrame:
         F.sum("impressions").cast("long").alias("impressions"))
 
 
+def frequency_conversion(summary: DataFrame, sales: DataFrame) -> DataFrame:
+    """Buyer rate and sales of exposed pairs per (campaign, frequency bucket).
+
+    A pair (luid, campaign_id) buys when it has an attributed sales row for
+    that same campaign.  Sales are summed per pair before the join, so every
+    exposed pair meets at most one sales row.
+    """
+    pairs = summary.where(F.col("impressions").isNotNull()).select(
+        "luid", "campaign_id", frequency_bucket(F.col("impressions")).alias("frequency"))
+    per_pair = (sales.where(F.col("luid").isNotNull()).groupBy("campaign_id", "luid")
+                .agg(F.sum("attributed_amount").alias("_amount"))
+                .withColumn("_buyer", F.lit(True)))
+    joined = pairs.join(per_pair, ["campaign_id", "luid"], "left")
+    per = joined.groupBy("campaign_id", "frequency").agg(
+        F.count(F.lit(1)).cast("long").alias("households"),
+        F.count_if(F.col("_buyer").isNotNull()).cast("long").alias("buying_hhs"),
+        F.sum("_amount").cast("decimal(28,2)").alias("attributed_sales"))
+    return per.select("campaign_id", "frequency", "households", "buying_hhs",
+                      _ratio(F.col("buying_hhs"), F.col("households")).alias("buyer_rate"),
+                      "attributed_sales")
+
+
 def segment_reach_rollup(audience: DataFrame) -> DataFrame:
     """Households per value of each single segment column, plus an overall row.
 

@@ -123,6 +123,12 @@ def impression_frequency_distribution(spark: SparkSession, data_dir: str) -> Dat
     return I.impression_frequency_distribution(E.household_exposure_summary(ctx.feeds, ctx.params))
 
 
+def frequency_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of exposed households that bought, and their sales, per campaign and frequency."""
+    ctx = _ctx(spark, data_dir)
+    return I.frequency_conversion(E.household_exposure_summary(ctx.feeds, ctx.params), ctx.sales)
+
+
 def segment_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed profiled households by each single segment column and overall."""
     ctx = _ctx(spark, data_dir)
