@@ -72,3 +72,25 @@ def test_params_validation():
     with pytest.raises(ValueError):
         RunParams(labels={"nope": "x"})
     assert RunParams(as_of="2024-01-31").as_of == dt.date(2024, 1, 31)
+
+
+def test_scale_settings_follow_input_volume():
+    from hhreach.sources.session import PARTITION_BYTES, scale_settings
+    small = scale_settings(10 * PARTITION_BYTES)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    with pytest.raises(ValueError):
+        scale_settings(-1)
+
+
+def test_apply_scale_settings(spark):
+    from hhreach.sources.session import apply_scale_settings, scale_settings
+    before = {key: spark.conf.get(key) for key in scale_settings(0)}
+    try:
+        applied = apply_scale_settings(spark, 0)
+        assert all(spark.conf.get(key) == value for key, value in applied.items())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
