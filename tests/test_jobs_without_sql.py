@@ -111,14 +111,16 @@ def test_exposed_pairs_stream_resumes_to_batch_result(spark, odd, tmp_path):
     assert_same_rows(out, odd, reference_sql("exposed_households"))
 
 
-def test_sales_stream_equals_batch_totals(spark, odd, tmp_path):
+def test_sales_stream_resumes_to_batch_totals(spark, odd, tmp_path):
     landing = str(tmp_path / "landing")
-    for path in _land(read_table(spark, odd, "attributed_transactions"), str(tmp_path / "parts"), 3):
-        spark.read.parquet(path).write.mode("append").parquet(landing)
-    sink = str(tmp_path / "totals")
+    pieces = _land(read_table(spark, odd, "attributed_transactions"), str(tmp_path / "parts"), 3)
+    sink, checkpoint = str(tmp_path / "totals"), str(tmp_path / "ck")
     cmap = RunContext(spark, odd).cmap
-    attributed_sales_stream(spark, landing, cmap, sink, str(tmp_path / "ck"),
-                            files_per_trigger=1).awaitTermination()
+    for batch in (pieces[:2], pieces[2:]):
+        for path in batch:
+            spark.read.parquet(path).write.mode("append").parquet(landing)
+        attributed_sales_stream(spark, landing, cmap, sink, checkpoint,
+                                files_per_trigger=1).awaitTermination()
     assert_same_rows(spark.read.parquet(sink), odd, reference_sql("attributed_sales"))
 
 
