@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hhreach.operators.attribution import attributed_sales
+from hhreach.operators.attribution import attributed_sales, matched_credits
 from hhreach.operators.campaigns import campaign_hierarchy, campaign_map
 from hhreach.operators.exposure import exposed_households, exposed_luids
 from hhreach.operators.households import household_profile
@@ -55,6 +55,16 @@ class RunContext:
     def sales(self) -> DataFrame:
         return attributed_sales(self.inputs["attributed_transactions"], self.cmap, self.params)
 
+    @cached_property
+    def credits(self) -> DataFrame:
+        """Qualifying credits matched to campaigns, one row per match, not yet summed.
+
+        Reports that total sales per household sum these directly, which
+        skips the shuffle of grouping by all attributed-sales keys first.
+        """
+        return matched_credits(self.inputs["attributed_transactions"], self.cmap, self.params,
+                               columns=("luid", "attributed_amount"))
+
     @cached_property
     def listed_sales(self) -> DataFrame:
         """Attributed sales of the listed campaign ids (no hierarchy repetition)."""

@@ -45,7 +45,7 @@ def household_profile(spark: SparkSession, data_dir: str, params: RunParams | No
 def conversion_report_frame(ctx: RunContext, fanout: bool = True,
                             profile: DataFrame | None = None) -> DataFrame:
     hierarchy = ctx.hierarchy if (fanout or ctx.params.subcategories is not None) else None
-    return build_conversion(ctx.sales, profile if profile is not None else ctx.profile,
+    return build_conversion(ctx.credits, profile if profile is not None else ctx.profile,
                             hierarchy, ctx.params, fanout=fanout)
 
 
