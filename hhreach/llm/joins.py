@@ -1,0 +1,19 @@
+"""Removing rows by id without moving texts where the ids are few."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hhreach.sources.sinks import cut_lineage
+
+#: Ids sent to every task at most, about 50 MB there; more ids are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` whose doc_id is not in ``ids`` (doc_id); rows without one stay."""
+    ids = cut_lineage(ids.select("doc_id").where("doc_id is not null").distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
