@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hhreach.llm import contamination, joins, mixing, near_duplicates, quality, secrets
+from hhreach.llm import contamination, mixing, near_duplicates, quality, secrets, selection
 from hhreach.sources.sinks import scratch_path
 
 
@@ -23,7 +23,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of repeated rows."""
     groups = near_duplicates.near_duplicates(docs)
-    left = joins.without_ids(docs, groups.where(~F.col("kept")))
+    left = selection.without_ids(docs, groups.where(~F.col("kept")))
     repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = contamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return joins.without_ids(docs, found.where("n_hit > 0"))
+    return selection.without_ids(docs, found.where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

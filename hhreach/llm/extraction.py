@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hhreach.llm import words
+from hhreach.llm.selection import sample_rows
 
 #: Labelled pages that the weights are learned from, at most.
 TRAINING_PAGES = 500
@@ -175,10 +176,9 @@ def main_text(page: str, weights: RegionWeights) -> str:
 
 
 def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> RegionWeights:
-    """:func:`fit_weights` on at most ``max_pages`` of ``pages`` (html), chosen by a hash of the page."""
+    """:func:`fit_weights` on about ``max_pages`` of ``pages`` (page_id, html), chosen by page_id."""
     labelled = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike("(?i)<(article|main)[ >]"))
-    return fit_weights([row["html"] for row in labelled.select("html", F.xxhash64("html").alias("h"))
-                        .orderBy("h", "html").limit(max_pages).collect()])
+    return fit_weights([row["html"] for row in sample_rows(labelled, "page_id", max_pages).select("html").collect()])
 
 
 def extract_text(pages: DataFrame, weights: RegionWeights) -> DataFrame:

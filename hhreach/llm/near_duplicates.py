@@ -7,9 +7,10 @@ that was copied a million times costs as much as one.
 Representatives whose minima agree in a whole band share a bucket.  In a first pass
 each representative is checked against one smaller member of its buckets, the one it
 meets most often; that settles large groups with one check per member.  In a second
-pass, buckets that still hold several groups compare members across groups by the
-packed low bits of their minima, in blocks of bounded size, and every pair that may
-reach the threshold is checked.  Checks always compare the full sets.
+pass, buckets that still hold several groups compare their members by the packed low
+bits of their minima, which gives families of texts that may be linked, and the full sets
+within each family are compared.  Both comparisons run on blocks of bounded size and pass
+on a few links that join what belongs together, never all pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ LOW_BITS = 2
 PACKED_WORDS = 4
 #: Pairs are checked from this estimate on: 4.5 standard deviations below the threshold.
 ESTIMATE_FLOOR = 0.54
-#: Members of a bucket that one task compares with each other.
-BLOCK_MEMBERS = 1000
+#: Members of a bucket or family on either side of one comparison.
+BLOCK_MEMBERS = 100
+#: Shared shingles that are counted at once when full sets are compared.
+COUNTED_SHINGLES = 20_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = ("doc_id long, n_shingles long, digest binary, bands array<long>, "
@@ -117,40 +120,88 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(both.mapInArrow(_check_batches, "a long, b long"))
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, lows: DataFrame) -> DataFrame:
-    """Pairs of different groups that share a bucket and may be similar.
+def _deal(members: DataFrame, key: str) -> DataFrame:
+    """Cut the members (id, component, ...) of each ``key`` into pairs of blocks that are to be compared.
 
-    Only buckets that hold several groups are looked at.  Larger ones are dealt out as
-    pairs of blocks, so no task holds a whole bucket and only likely pairs leave it.
+    Members of one component need no comparison, so those of the largest component of a key
+    only meet the others.  Adds ``block``, ``first`` and ``second``; a member appears once for
+    each pair of blocks that it belongs to.
     """
-    placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")))
-    mixed = (placed.groupBy("bucket")
-                   .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-                   .where("low < high")
-                   .select("bucket", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    dealt = (placed.join(mixed, "bucket").join(lows, "id")
-                   .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .withColumn("first", F.least("block", "other"))
-                   .withColumn("second", F.greatest("block", "other")))
-    low_names = [f"low{k}" for k in range(PACKED_WORDS)]
-    left = dealt.where("block = first").select("bucket", "first", "second", "id", "component", *low_names)
-    right = dealt.where("block = second").select(
-        "bucket", "first", "second", F.col("id").alias("id_b"), F.col("component").alias("component_b"),
-        *(F.col(x).alias(f"{x}_b") for x in low_names))
-    # Two low bits differ if either of them does; the even bits then count the minima that differ.
-    differing = sum((F.bit_count((F.col(x).bitwiseXOR(F.col(f"{x}_b")))
-                                 .bitwiseOR(F.shiftright(F.col(x).bitwiseXOR(F.col(f"{x}_b")), 1))
-                                 .bitwiseAND(F.lit(0x5555555555555555))) for x in low_names), F.lit(0))
+    parts = members.groupBy(key, "component").agg(F.count("*").alias("n"))
+    sizes = (parts.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"),
+                                    F.sum("n").alias("n"))
+                  .where("n > n_main")
+                  .select(key, "main", F.ceil(F.col("n_main") / BLOCK_MEMBERS).cast("int").alias("main_blocks"),
+                          F.ceil((F.col("n") - F.col("n_main")) / BLOCK_MEMBERS).cast("int").alias("other_blocks")))
+    is_main = F.col("component") == F.col("main")
+    others = F.when(is_main, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("main_blocks"))
+    return (members.join(sizes, key)
+                   .withColumn("block", F.when(is_main, F.col("other_blocks") + F.pmod(F.xxhash64("id"), "main_blocks"))
+                                         .otherwise(F.pmod(F.xxhash64("id"), "other_blocks")).cast("int"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+                   .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+                   .drop("main", "main_blocks", "other_blocks", "other"))
+
+
+def _joined(table: pa.Table, similar: np.ndarray) -> pa.Table:
+    """Links (a, b) that join each row to the smallest id reachable over similar rows."""
+    blocks, groups = table["block"].to_numpy(), table["component"].to_numpy()
+    ids = table["id"].to_numpy()
+    crossing = blocks[:, None] != blocks if table["first"][0] != table["second"][0] else True
+    similar = similar & (groups[:, None] != groups) & crossing
+    smallest = ids.copy()
+    while True:
+        reached = np.minimum(smallest, np.where(similar, smallest, np.iinfo(np.int64).max).min(axis=1))
+        if (reached == smallest).all():
+            break
+        smallest = reached
+    linked = smallest != ids
+    return pa.table({"a": ids[linked], "b": smallest[linked]})
+
+
+def _likely_links(table: pa.Table) -> pa.Table:
+    """Join rows whose similarity, estimated from the low bits of their minima, may reach the threshold."""
+    differing = 0
+    for k in range(PACKED_WORDS):
+        low = table[f"low{k}"].to_numpy().view(np.uint64)
+        # Two low bits differ if either of them does; the even bits then count the minima that differ.
+        changed = low[:, None] ^ low
+        differing = differing + np.bitwise_count((changed | changed >> np.uint64(1)) & np.uint64(0x5555555555555555)).astype(int)
     chance = 2.0**-LOW_BITS
-    agreeing = 1 - differing / F.lit(PACKED_WORDS * 64 // LOW_BITS)
-    near = (agreeing - chance) / (1 - chance) >= ESTIMATE_FLOOR
-    same = [left[x] == right[x] for x in ("bucket", "first", "second")]
-    apart = (left["component"] != right["component_b"]) & (
-        (left["first"] < left["second"]) | (left["id"] < right["id_b"]))
-    return (left.join(right, [*same, apart, near])
-                .select(F.greatest("id", "id_b").alias("a"), F.least("id", "id_b").alias("b")).distinct())
+    agreeing = 1 - differing / (PACKED_WORDS * 64 // LOW_BITS)
+    return _joined(table, (agreeing - chance) / (1 - chance) >= ESTIMATE_FLOOR)
+
+
+def _exact_links(table: pa.Table) -> pa.Table:
+    """Join rows whose full sets are similar enough."""
+    hashes, rows = words.word_hashes(table["text"].combine_chunks(), words.SPACED)
+    hashes, ends = words.shingles(hashes, rows, SHINGLE_WORDS)
+    sets = [np.unique(hashes[a:b]) for a, b in zip(ends, ends[1:])]
+    sizes = np.array([len(own) for own in sets])
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[counts[codes] > 1]
+    _, codes = np.unique(codes[counts[codes] > 1], return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    owners, codes = owners[order], codes[order]
+    shared = np.zeros((len(sets),) * 2)
+    for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, COUNTED_SHINGLES):
+        a, b = np.searchsorted(codes, [start, start + COUNTED_SHINGLES])
+        held = np.zeros((len(sets), COUNTED_SHINGLES), np.float32)
+        held[owners[a:b], codes[a:b] - start] = 1
+        shared += held @ held.T
+    return _joined(table, 100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared))
+
+
+def _links_between(groups: DataFrame, members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join different ``groups`` (node, component) whose members share a bucket."""
+    groups = groups.withColumnRenamed("node", "id")
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    likely = cut_lineage(_deal(placed, "bucket").join(sketches, "id").groupBy("bucket", "first", "second")
+                         .applyInArrow(_likely_links, "a long, b long").distinct())
+    families = components(likely).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    related = families.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return cut_lineage(_deal(related, "family").join(texts, "id").groupBy("family", "first", "second")
+                       .applyInArrow(_exact_links, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -185,7 +236,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = components(_confirm(nearest, texts))
 
     sketches = chosen.groupBy(F.col("doc_id").alias("id")).agg(*lows)
-    across = _confirm(_across_groups(members.select("bucket", "id"), groups, sketches), texts)
+    across = _links_between(groups, members.select("bucket", "id"), sketches, texts)
     if not across.isEmpty():
         groups = components(across.unionByName(
             groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hhreach.llm import words
+from hhreach.llm.selection import sample_rows
 
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM)
@@ -103,13 +104,12 @@ def random_spans(text: str, known: list[tuple[int, int, str]], model: Randomness
 
 
 def fit_model(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> RandomnessModel:
-    """Learn ordinary strings from at most ``max_documents`` texts.
+    """Learn ordinary strings from about ``max_documents`` texts, chosen by doc_id.
 
     The patterns label the sample: what they match is a secret, other strings are
     ordinary.  Random strings come from :func:`random_samples` and the labelled secrets.
     """
-    sample = (documents.where(F.length("text") <= TRAINING_CHARS).select(F.xxhash64("text").alias("h"), "text")
-                       .orderBy("h", "text").limit(max_documents).collect())
+    sample = sample_rows(documents.where(F.length("text") <= TRAINING_CHARS), "doc_id", max_documents).select("text").collect()
     secret, ordinary = random_samples(), []
     for row in sample:
         spans = pattern_spans(row["text"])
