@@ -1,10 +1,11 @@
 """Web archives (WARC) written in shards whose content does not depend on the cluster.
 
-Records are sorted by page id and every record is compressed on its own.  The running total
-of compressed sizes, taken over the whole sorted table, decides which shard a record falls
-into, so the same pages always give the same files, however the work was split.  A shard is
-written under a temporary name and then renamed; a manifest written at the end names the
-shards that count.  Tasks that run again replace a file by an equal one.
+Pages are sorted by id and cut into ranges by the running total of their bytes, taken over
+the whole table, so the same pages always give the same ranges, however the work was split.
+Each range is written as shards: every record is compressed on its own, and a new shard
+starts when the compressed size is reached.  A shard is written under a temporary name and
+then renamed; a manifest written at the end names the shards that count.  Tasks that run
+again replace a file by an equal one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,15 +28,19 @@ from hhreach.llm import words
 from hhreach.sources.sinks import cut_lineage
 
 #: Compressed bytes after which the next record starts a new shard.
-SHARD_BYTES = 128 << 20
+SHARD_BYTES = 64 << 20
+#: Bytes of html that one task writes; 100 TB make 800,000 ranges, whose limits fit in 7 MB.
+RANGE_BYTES = 128 << 20
 #: Equal payloads of at least this many bytes are stored once.
 MIN_REVISIT_BYTES = 0
 #: Stated as the date of every record, so that a rerun writes the same bytes.
 RECORD_DATE = "2024-01-01T00:00:00Z"
 
 _SAFE = "!#$%&'()*+,/:;=?@[]~"
-_MEMBER = "page_id long, payload_digest string, payload_bytes long, url string, member binary"
-_MANIFEST = "shard long, file string, n_records long, n_bytes long, sha256 string"
+_MEMBER = "part long, page_id long, payload_digest string, member binary"
+#: Revisits sent to every task at most; more of them are joined by a shuffle.
+BROADCAST_REVISITS = 1_000_000
+_MANIFEST = "file string, n_records long, n_bytes long, sha256 string"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
 
 
@@ -62,20 +68,44 @@ def _http(n_bytes: int) -> bytes:
     return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}\r\n\r\n".encode()
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every page as a response record."""
+def _range_limits(pages: DataFrame, range_bytes: int) -> np.ndarray:
+    """Smallest page id of each range of about ``range_bytes`` of html, but for the first range."""
+    sizes = pages.where("page_id is not null").groupBy("page_id").agg(F.sum(F.octet_length("html")).alias("bytes"))
+    ranged = cut_lineage(sizes.repartitionByRange("page_id").withColumn("range", F.spark_partition_id()))
+    upto = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, so this window holds as many rows as there are partitions.
+    ahead = (ranged.groupBy("range").agg(F.sum("bytes").alias("bytes"))
+                   .select("range", F.coalesce(F.sum("bytes").over(upto.orderBy("range")), F.lit(0)).alias("ahead")))
+    before = F.coalesce(F.sum("bytes").over(upto.partitionBy("range").orderBy("page_id")), F.lit(0))
+    limits = (ranged.withColumn("before", before).join(F.broadcast(ahead), "range")
+                    .groupBy(F.floor((F.col("before") + F.col("ahead")) / range_bytes).alias("part")).agg(F.min("page_id").alias("first")))
+    return np.sort(limits.toPandas()["first"].to_numpy(np.int64))[1:]
+
+
+def _pack(batches: Iterator[pa.RecordBatch], limits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every page as a response record, or as a revisit where ``first_id`` names an equal page."""
     for whole in batches:
         for batch in words.slices(whole, "html"):
-            rows = []
+            ids, digests, members = [], [], []
             for row in batch.to_pylist():
                 payload = (row["html"] or "").encode()
-                digest = _digest(payload)
-                rows.append({"page_id": row["page_id"], "payload_digest": digest, "payload_bytes": len(payload), "url": row["url"],
-                             "member": _record("response", row["page_id"], row["url"], digest, len(payload),
-                                               _http(len(payload)) + payload)})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("page_id", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("url", pa.string()),
-                ("member", pa.binary())]))
+                revisit = row["first_id"] is not None
+                ids.append(row["page_id"])
+                digests.append(_digest(payload))
+                members.append(_record("revisit" if revisit else "response", row["page_id"], row["url"], digests[-1], len(payload),
+                                       _http(len(payload)) + (b"" if revisit else payload), row["first_id"]))
+            parts = np.searchsorted(limits, [0 if x is None else x for x in ids], side="right")
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(ids, pa.int64()), pa.array(digests, pa.string()),
+                                              pa.array(members, pa.binary())],
+                                             names=["part", "page_id", "payload_digest", "member"])
+
+
+def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """``page_id``, payload digest ``sha1`` and ``first_id`` of pages that repeat the payload of a smaller id."""
+    digests = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1("html").alias("sha1"))
+    first = digests.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id")
+    found = cut_lineage(digests.join(first.drop("last_id"), "sha1").where("page_id > first_id").distinct())
+    return F.broadcast(found) if found.count() <= BROADCAST_REVISITS else found
 
 
 def _open(directory: str) -> tuple[fs.FileSystem, str]:
@@ -83,7 +113,7 @@ def _open(directory: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", directory) if ":" in directory else f"file://{directory}")
 
 
-def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYTES,
+def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYTES, range_bytes: int = RANGE_BYTES,
                   min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Write a record for each row of ``pages`` (page_id, url, html) to ``directory`` and return the manifest.
 
@@ -93,52 +123,32 @@ def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYT
     payload.  Rows that repeat both id and payload of a response are responses too, as are
     rows without an id.
     """
-    packed = cut_lineage(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                                      F.col("html").cast("string").alias("html")).mapInArrow(_pack, _MEMBER))
-    first = (packed.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
-                   .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-
-    def revisit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [row["member"] or _record("revisit", row["page_id"], row["url"], row["payload_digest"], row["payload_bytes"],
-                                                _http(row["payload_bytes"]), row["first_id"])
-                       for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("payload_digest"), pa.array(members, pa.binary())],
-                                             names=["page_id", "payload_digest", "member"])
-
-    again = F.col("first_id").isNotNull() & (F.col("page_id") > F.col("first_id"))
-    records = (packed.join(first, "payload_digest", "left")
-                     .withColumn("member", F.when(~F.coalesce(again, F.lit(False)), F.col("member")))
-                     .select("page_id", "payload_digest", "payload_bytes", "url", "first_id", "member")
-                     .mapInArrow(revisit, "page_id long, payload_digest string, member binary"))
-    order = ["page_id", "payload_digest", "member"]
-    ranged = cut_lineage(records.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    size = F.octet_length("member")
-    # One row for each range: the bytes that stand before it.
-    ahead = (ranged.groupBy("range").agg(F.sum(size).alias("bytes"))
-                   .select("range", F.coalesce(F.sum("bytes").over(Window.orderBy("range").rowsBetween(
-                       Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead")))
-    before = F.coalesce(F.sum(size).over(Window.partitionBy("range").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    sharded = (ranged.withColumn("before", before).join(F.broadcast(ahead), "range")
-                     .select(F.floor((F.col("before") + F.col("ahead")) / shard_bytes).alias("shard"), *order))
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+    limits = _range_limits(pages, range_bytes)
+    records = (pages.withColumn("sha1", F.sha1("html")).join(_revisits(pages, min_revisit_bytes), ["page_id", "sha1"], "left")
+                    .select("page_id", "url", "html", "first_id").mapInArrow(lambda batches: _pack(batches, limits), _MEMBER))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(directory)
         files.create_dir(root, recursive=True)
-        shard = out = None
+        part, number, out = None, 0, None
         for batch in batches:
-            for number, member in zip(batch.column("shard").to_pylist(), batch.column("member").to_pylist()):
-                if number != shard:
-                    if out:
-                        yield out.commit()
-                    shard, out = number, _ShardWriter(files, root, number)
+            for own, member in zip(batch.column("part").to_pylist(), batch.column("member").to_pylist()):
+                if out and (own != part or out.n_bytes >= shard_bytes):
+                    yield out.commit()
+                    out = None
+                number = 0 if own != part else number
+                part = own
+                if not out:
+                    out = _ShardWriter(files, root, f"part-{part:07d}-{number:04d}.warc.gz")
+                    number += 1
                 out.write(member)
         if out:
             yield out.commit()
 
-    manifest = (sharded.repartition("shard").sortWithinPartitions("shard", *order).select("shard", "member")
-                       .mapInArrow(write, _MANIFEST))
+    manifest = (records.repartition(len(limits) + 1, "part").sortWithinPartitions("part", "page_id", "payload_digest", "member")
+                       .select("part", "member").mapInArrow(write, _MANIFEST))
     manifest.write.parquet(f"{directory}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{directory}/manifest")
 
@@ -146,9 +156,9 @@ def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYT
 class _ShardWriter:
     """A shard under a temporary name until it is complete."""
 
-    def __init__(self, files: fs.FileSystem, root: str, number: int) -> None:
-        self.files, self.number, self.n_records, self.n_bytes = files, number, 0, 0
-        self.path = f"{root}/shard-{number:08d}.warc.gz"
+    def __init__(self, files: fs.FileSystem, root: str, name: str) -> None:
+        self.files, self.name, self.n_records, self.n_bytes = files, name, 0, 0
+        self.path = f"{root}/{name}"
         self.temporary = f"{self.path}.{uuid.uuid4().hex}.tmp"
         self.stream = files.open_output_stream(self.temporary, compression=None)
         self.sha256 = hashlib.sha256()
@@ -163,7 +173,7 @@ class _ShardWriter:
         self.stream.close()
         self.files.move(self.temporary, self.path)
         return pa.RecordBatch.from_pydict({
-            "shard": [self.number], "file": [self.path.rsplit("/", 1)[1]], "n_records": [self.n_records],
+            "file": [self.name], "n_records": [self.n_records],
             "n_bytes": [self.n_bytes], "sha256": [self.sha256.hexdigest()]})
 
 

@@ -16,7 +16,7 @@ from hhreach.sources.sinks import cut_lineage
 
 #: Characters of a leaf; a change costs at most the leaves it touches up to the paragraph's end.
 LEAF_CHARS = 32
-#: Leaves at the start of a paragraph are shorter, so short texts have several too.
+#: The start of a text is covered by shorter leaves as well, so short texts have several too.
 OPENING_CHARS, OPENING_LEAF_CHARS = 64, 8
 #: Paragraphs of a section.
 SECTION_PARAGRAPHS = 16
@@ -33,14 +33,14 @@ def root_digest(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """``root:paragraph:paragraph...`` with the leaf digests of each paragraph run together."""
-    def leaves(paragraph: Column) -> Column:
-        opening = F.regexp_extract_all(F.left(paragraph, F.lit(OPENING_CHARS)), F.lit(f"(?s).{{1,{OPENING_LEAF_CHARS}}}"), 0)
-        rest = F.regexp_extract_all(F.substring(paragraph, OPENING_CHARS + 1, 2**31 - 1), F.lit(f"(?s).{{1,{LEAF_CHARS}}}"), 0)
-        return F.array_join(F.transform(F.concat(opening, rest), lambda leaf: F.right(
+    """``root:opening:paragraph:paragraph...`` with the leaf digests of each part run together."""
+    def leaves(part: Column, size: int) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(part, F.lit(f"(?s).{{1,{size}}}"), 0), lambda leaf: F.right(
             F.lpad(F.hex(F.xxhash64(leaf)), 16, "0"), F.lit(LEAF_DIGITS))), "")
 
-    return F.concat_ws(":", root_digest(text), F.array_join(F.transform(F.split(text, "\n"), leaves), ":"))
+    paragraphs = F.transform(F.split(text, "\n"), lambda paragraph: leaves(paragraph, LEAF_CHARS))
+    return F.concat_ws(":", root_digest(text), leaves(F.left(text, F.lit(OPENING_CHARS)), OPENING_LEAF_CHARS),
+                       F.array_join(paragraphs, ":"))
 
 
 def _leaves(print_: Column) -> Column:
@@ -58,8 +58,9 @@ def likeness(left: Column, right: Column) -> Column:
 def first_difference(left: Column, right: Column) -> Column:
     """Number of the first paragraph, from 1, in which two fingerprints differ; null for equal ones."""
     a, b = F.split(left, ":"), F.split(right, ":")
-    differs = F.filter(F.sequence(F.lit(2), F.greatest(F.size(a), F.size(b))), lambda i: ~F.get(a, i - 1).eqNullSafe(F.get(b, i - 1)))
-    return F.when(F.left(left, F.lit(64)) != F.left(right, F.lit(64)), F.coalesce(F.get(differs, F.lit(0)) - 1, F.lit(1)))
+    differs = F.filter(F.sequence(F.lit(1), F.greatest(F.size(a), F.size(b)) - 2),
+                       lambda i: ~F.get(a, i + 1).eqNullSafe(F.get(b, i + 1)))
+    return F.when(F.left(left, F.lit(64)) != F.left(right, F.lit(64)), F.coalesce(F.get(differs, F.lit(0)), F.lit(1)))
 
 
 def following_ids(documents: DataFrame) -> DataFrame:
@@ -92,17 +93,21 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     their last quarter, and ``near_next`` is 0.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # One exchange of the texts serves both sides: each document, and what its predecessor takes from it.
+    # It holds no null ids, as the inner join would then read the texts a second time without them.
+    placed = texts.where("doc_id is not null").repartition("doc_id")
     following = cut_lineage(following_ids(documents))
-    marked = texts.withColumn("fingerprint", fingerprint(F.col("text")))
-    openings = (marked.join(following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("id"), "quarter"), "doc_id")
-                      .select("id", F.expr("left(text, quarter)").alias("opening"), F.col("fingerprint").alias("next_fingerprint"))
+    openings = (placed.join(following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("id"), "quarter"), "doc_id")
+                      .select("id", F.expr("left(text, quarter)").alias("opening"), fingerprint(F.col("text")).alias("next_fingerprint"))
                       .groupBy("id").agg(F.min(F.struct("opening", "next_fingerprint")).alias("next")))
-    size = F.length("text")
+    followed = placed.join(openings, placed["doc_id"] == openings["id"], "left").select("doc_id", "text", "next")
+    alone = texts.where("doc_id is null").withColumn("next", F.lit(None).cast(followed.schema["next"].dataType))
     edited = F.concat(F.expr("left(text, cast(length(text) - floor(length(text) / 4) as int))"),
                       F.coalesce(F.expr("left(next.opening, cast(floor(length(text) / 4) as int))"), F.lit("")))
-    return (marked.join(openings, marked["doc_id"] == openings["id"], "left")
-                  .withColumn("edited_text", edited)
-                  .withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
-                  .select("doc_id", size.cast("long").alias("n_chars"), "edited_text", "fingerprint", "edited_fingerprint",
-                          likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                          F.coalesce(likeness(F.col("fingerprint"), F.col("next.next_fingerprint")), F.lit(0.0)).alias("near_next")))
+    return (followed.unionByName(alone)
+                 .withColumn("fingerprint", fingerprint(F.col("text")))
+                 .withColumn("edited_text", edited)
+                 .withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
+                 .select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "fingerprint", "edited_fingerprint",
+                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                         F.coalesce(likeness(F.col("fingerprint"), F.col("next.next_fingerprint")), F.lit(0.0)).alias("near_next")))
