@@ -18,6 +18,8 @@ GROUP_COLUMNS = ("ranked", *SEGMENT_COLUMNS)
 
 # Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Size of the sketches of many small groups: 2**14 registers err by 0.8 % and start out as short lists.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Sample rate of the hashed household sample: one household in SAMPLE_MODULUS.
@@ -35,7 +37,7 @@ def approx_daily_reach(rows: DataFrame) -> DataFrame:
     valid = rows.where(real_luid("luid") & F.col("campaign_id").isNotNull()
                        & F.col("event_date").isNotNull())
     return valid.groupBy("campaign_id", "event_date").agg(
-        F.approx_count_distinct("luid", DISTINCT_RSD).cast("long").alias("unique_hhs_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("luid", F.lit(SKETCH_BITS))).alias("unique_hhs_approx"))
 
 
 def approx_spend_quantiles(sales: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def merge_sales_batch(spark: SparkSession, store: str, batch_sums: DataFrame,
 
 def household_fingerprints(persons: DataFrame) -> DataFrame:
     """Order-independent fingerprint of each household's person rows (repeats count)."""
-    cols = [F.col(c) for c in persons.columns]
+    # Hashes skip NULLs, so each column's NULL flag is hashed too.
+    cols = [x for c in persons.columns for x in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(*cols).cast("decimal(20,0)")
     h2 = F.hash(*cols).cast("decimal(20,0)")
     return (persons.where(F.col("household_id").isNotNull()).groupBy("household_id")

@@ -6,7 +6,8 @@ parameters; the defaults reproduce the standard reporting run.
 The ``sql`` folder holds, for many jobs, an independent SQL statement of
 what the job returns over the same input tables.  A statement may embed
 another as a subquery by writing ``{{name}}``; names starting with an
-underscore are shared parts that state no job of their own.
+underscore are shared parts that state no job of their own.  Statements may also
+read ``BLOCKS``: tables that a building-block job of that name returns.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+BLOCKS = ("household_profile", "campaign_map", "campaign_hierarchy", "campaign_hierarchy_distinct", "attributed_sales",
+          "exposed_households", "conversion_report_no_fanout")
+
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 

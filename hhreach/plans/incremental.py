@@ -16,6 +16,7 @@ from hhreach.operators.incremental import (
     current_version,
     last_mark,
     merge_sales_batch,
+    merge_sums,
     upsert_profiles,
 )
 from hhreach.operators.households import household_profile
@@ -27,13 +28,15 @@ from hhreach.sources.sinks import output_root
 _UTC = dt.timezone.utc
 
 
-def _store_for(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> str:
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _store_for(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, params: RunParams) -> str:
+    """Folder of the store for one input folder, strategy and window."""
+    identity = f"{data_dir.rstrip('/')}|{params.strategy}|{params.window_start}|{params.as_of}"
+    source = hashlib.sha1(identity.encode()).hexdigest()[:12]
     return f"{(output_dir or output_root(spark)).rstrip('/')}/{name}/{source}"
 
 
 def monthly_marks(spark: SparkSession, loaded: DataFrame) -> list[dt.datetime]:
-    """Month-start marks covering every arrival time, ending after the last arrival."""
+    """Month-start marks between the first and the last arrival, and the last arrival itself."""
     row = loaded.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if row is None or row["lo"] is None:
         return [dt.datetime(1970, 1, 1, tzinfo=_UTC)]
@@ -43,22 +46,26 @@ def monthly_marks(spark: SparkSession, loaded: DataFrame) -> list[dt.datetime]:
     while True:
         year, month = (year + 1, 1) if month == 12 else (year, month + 1)
         mark = dt.datetime(year, month, 1, tzinfo=_UTC)
+        if mark >= hi:
+            return [*marks, hi]
         marks.append(mark)
-        if mark > hi:
-            return marks
 
 
-def sales_batch(ctx: RunContext, after: int | None, upto: int) -> DataFrame:
+def _at(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=_UTC) + dt.timedelta(microseconds=micros)
+
+
+def sales_batch(ctx: RunContext, after: int | None, upto: int | None) -> DataFrame:
     """Per-key sums of the credits that arrived in (after, upto], as micros marks.
 
-    Rows with no arrival time belong to the first batch.
+    Without ``upto``, the sums of the credits that have no arrival time.  Arrival times are
+    compared with timestamp literals, so the scan skips other files and row groups.
     """
-    tx = ctx.table("attributed_transactions")
-    arrival = F.coalesce(F.unix_micros("loaded_at"), F.lit(-(2 ** 62)))
-    in_batch = arrival <= F.lit(upto)
+    loaded = F.col("loaded_at")
+    in_batch = loaded.isNull() if upto is None else loaded <= F.lit(_at(upto))
     if after is not None:
-        in_batch = in_batch & (arrival > F.lit(after))
-    credits = matched_credits(tx.where(in_batch), ctx.cmap, ctx.params)
+        in_batch = in_batch & (loaded > F.lit(_at(after)))
+    credits = matched_credits(ctx.table("attributed_transactions").where(in_batch), ctx.cmap, ctx.params)
     return credits.groupBy(*SALES_KEYS).agg(
         F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
 
@@ -71,21 +78,23 @@ def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
 
     Each batch takes the credits that arrived after the store's last mark and
     up to the next mark, merges their sums by key and records the new mark
-    with the new version.  Batches already recorded are skipped, so a rerun
-    after a stop continues where the last committed batch ended.  After the
-    last mark the table equals a full recompute of attributed sales.
+    with the new version.  A mark never lies beyond the newest arrival merged, so
+    credits that arrive later are always after it.  Batches already recorded are
+    skipped, so a rerun after a stop continues where the last committed batch ended.
+    Credits without an arrival time are summed anew in each run and added to the
+    stored sums.  After the last mark the result equals a full recompute.
     """
     ctx = RunContext(spark, data_dir, params)
     ctx.require("attributed_transactions", "subcampaigns", "campaigns")
-    store = _store_for(spark, data_dir, "attributed_sales_store", output_dir)
-    marks = marks or monthly_marks(spark, ctx.table("attributed_transactions"))
-    for mark in marks:
+    store = _store_for(spark, data_dir, "attributed_sales_store", output_dir, ctx.params)
+    arrivals = monthly_marks(spark, ctx.table("attributed_transactions"))
+    for mark in marks or arrivals:
         done = last_mark(spark, store)
-        upto = _mark_id(mark)
+        upto = min(_mark_id(mark), _mark_id(arrivals[-1]))
         if done is not None and upto <= done:
             continue
-        merge_sales_batch(spark, store, sales_batch(ctx, done, upto), mark)
-    return current_version(spark, store, SALES_SCHEMA)
+        merge_sales_batch(spark, store, sales_batch(ctx, done, upto), _at(upto))
+    return merge_sums(current_version(spark, store, SALES_SCHEMA), sales_batch(ctx, None, None))
 
 
 PROFILE_SCHEMA = ("luid string, ranked bigint, gender string, income string, education string, "

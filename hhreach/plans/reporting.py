@@ -18,7 +18,7 @@ from hhreach.operators.reports import exposure_segments, GROUP_COLUMNS
 from hhreach.params import RunParams
 from hhreach.plans.context import RunContext
 from hhreach.schemas import CONVERSION_INPUTS, EXPOSURE_INPUTS
-from hhreach.sources.sinks import output_root, replace_partitions, replace_table
+from hhreach.sources.sinks import output_root, replace_table
 
 
 def _root(spark: SparkSession, output_dir: str | None) -> str:
@@ -158,16 +158,18 @@ def exposure_report_history(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Keep one exposure report per run date in a table partitioned by report_date.
 
-    Each run overwrites only its own date's partition, so earlier dates stay.
+    Each run replaces only its own date's folder, also when it has no rows, so other
+    dates stay.  The profile is stored once and read for every date.
     """
     base = params or RunParams()
     path = f"{_root(spark, output_dir)}/exposure_report_history"
     ctx = RunContext(spark, data_dir, base)
     ctx.require(*EXPOSURE_INPUTS)
-    profile = ctx.profile
+    profile = _write_and_read(spark, ctx.profile, f"{_root(spark, output_dir)}/household_profile")
     for run_date in run_dates:
         run = RunContext(spark, params=base.with_(as_of=run_date), inputs=ctx.inputs)
         segments = exposure_segments(run.exposed_luids, profile)
-        dated = segments.select(F.lit(run_date).alias("report_date"), *GROUP_COLUMNS, "unique_hhs")
-        replace_partitions(dated, path, ("report_date",))
-    return spark.read.parquet(path).select("report_date", *GROUP_COLUMNS, "unique_hhs")
+        columns = segments.select(*GROUP_COLUMNS, "unique_hhs")
+        replace_table(columns, f"{path}/report_date={run_date.isoformat()}")
+    schema = columns.schema.add("report_date", "date")
+    return spark.read.schema(schema).parquet(path).select("report_date", *GROUP_COLUMNS, "unique_hhs")

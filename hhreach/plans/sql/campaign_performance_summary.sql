@@ -6,7 +6,7 @@ WITH exposed AS (
   SELECT luid, campaign_id FROM impressions_dsp
   WHERE event_date BETWEEN DATE '2023-09-30' AND DATE '2024-09-30' AND luid <> 'N/A'
 ), sales AS (
-  SELECT * FROM {{attributed_sales}} a
+  SELECT * FROM attributed_sales a
 ), buyers AS (
   SELECT DISTINCT campaign_id, luid FROM sales WHERE luid IS NOT NULL AND luid <> 'N/A'
 ), per AS (

@@ -1,9 +1,9 @@
 -- Exposed profiled households per segment and the share of them that bought.
 WITH audience AS (
-  SELECT p.* FROM {{household_profile}} p
-  WHERE p.luid IN (SELECT luid FROM {{exposed_households}} e)
+  SELECT p.* FROM household_profile p
+  WHERE p.luid IN (SELECT luid FROM exposed_households e)
 ), buyers AS (
-  SELECT DISTINCT luid FROM {{attributed_sales}} a
+  SELECT DISTINCT luid FROM attributed_sales a
   WHERE campaign_id IN ('0TWUigO', '1YfPxYW', 'yjN8w85') AND luid IS NOT NULL
 )
 SELECT x.ranked, x.gender, x.income, x.education, x.state_code, x.age, x.marital_status,

@@ -1,6 +1,6 @@
 -- Credited sales inside and outside any flight of the campaign name.
 WITH flagged AS (
-  SELECT c.*, EXISTS (SELECT 1 FROM {{campaign_hierarchy_distinct}} h
+  SELECT c.*, EXISTS (SELECT 1 FROM campaign_hierarchy_distinct h
                       WHERE h.campaign_name = c.campaign_name
                         AND h.start_date <= c.transaction_date
                         AND c.transaction_date <= h.end_date) AS in_flight

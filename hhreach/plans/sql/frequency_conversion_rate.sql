@@ -8,7 +8,7 @@ WITH pairs AS (
   FROM {{household_exposure_summary}} s WHERE impressions IS NOT NULL
 ), pair_sales AS (
   SELECT campaign_id, luid, SUM(attributed_amount) AS amount
-  FROM {{attributed_sales}} a WHERE luid IS NOT NULL
+  FROM attributed_sales a WHERE luid IS NOT NULL
   GROUP BY campaign_id, luid
 ), counts AS (
   SELECT p.campaign_id, p.frequency, COUNT(*) AS households,

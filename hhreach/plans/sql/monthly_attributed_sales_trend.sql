@@ -3,7 +3,7 @@ WITH credits AS (
   SELECT t.attribution_strategy, m.campaign_id, t.luid, t.attributed_amount,
          CAST(date_trunc('month', t.transaction_date) AS DATE) AS month
   FROM attributed_transactions t
-  JOIN {{campaign_map}} m
+  JOIN campaign_map m
     ON m.subcampaign_number = CASE WHEN regexp_matches(t.subcampaign_ref, '^\s*[+-]?[0-9]+\s*$')
       THEN TRY_CAST(regexp_replace(t.subcampaign_ref, '^\s+|\s+$', '', 'g') AS BIGINT) END
   WHERE m.campaign_id IN ('0TWUigO', '1YfPxYW', 'yjN8w85')

@@ -5,7 +5,7 @@ SELECT m.campaign_id, COUNT(*) AS credits,
          AS negative_amount,
        CAST(SUM(t.attributed_amount) AS DECIMAL(28, 2)) AS net_amount
 FROM attributed_transactions t
-JOIN {{campaign_map}} m ON m.subcampaign_number = CAST(t.subcampaign_ref AS BIGINT)
+JOIN campaign_map m ON m.subcampaign_number = CAST(t.subcampaign_ref AS BIGINT)
 WHERE t.attribution_strategy = 'fair_share_14d'
   AND t.transaction_date BETWEEN DATE '2023-09-30' AND DATE '2024-09-30'
 GROUP BY m.campaign_id

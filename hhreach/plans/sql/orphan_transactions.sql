@@ -11,5 +11,5 @@ WITH credits AS (
 SELECT c.ref AS subcampaign_number, COUNT(*) AS "rows",
        CAST(SUM(c.attributed_amount) AS DECIMAL(28, 2)) AS amount
 FROM credits c
-WHERE NOT EXISTS (SELECT 1 FROM {{campaign_map}} m WHERE m.subcampaign_number = c.ref)
+WHERE NOT EXISTS (SELECT 1 FROM campaign_map m WHERE m.subcampaign_number = c.ref)
 GROUP BY c.ref

@@ -1,6 +1,6 @@
 -- Households above the smallest total covering at least 99.9% of households.
 WITH totals AS (
-  SELECT luid, SUM(attributed_amount) AS total FROM {{attributed_sales}} a
+  SELECT luid, SUM(attributed_amount) AS total FROM attributed_sales a
   WHERE luid IS NOT NULL AND luid <> 'N/A'
   GROUP BY luid HAVING SUM(attributed_amount) IS NOT NULL
 ), covered AS (

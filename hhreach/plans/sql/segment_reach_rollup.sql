@@ -1,7 +1,7 @@
 -- Exposure-report households per value of each segment column and overall.
 WITH audience AS (
-  SELECT DISTINCT p.* FROM {{household_profile}} p
-  JOIN {{exposed_households}} e ON p.luid = e.luid
+  SELECT DISTINCT p.* FROM household_profile p
+  JOIN exposed_households e ON p.luid = e.luid
 )
 SELECT 'gender' AS dimension, gender AS value, COUNT(*) AS unique_hhs FROM audience GROUP BY 2
 UNION ALL SELECT 'income', income, COUNT(*) FROM audience GROUP BY 2

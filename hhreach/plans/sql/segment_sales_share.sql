@@ -1,5 +1,5 @@
 -- Each no-fanout conversion segment's share of sales and of buying households.
-WITH report AS (SELECT * FROM {{conversion_report_no_fanout}} r)
+WITH report AS (SELECT * FROM conversion_report_no_fanout r)
 SELECT ranked, gender, income, education, state_code, age, marital_status, household_size,
        number_children, attributed_sales, unique_hhs,
        CASE WHEN SUM(attributed_sales) OVER () <> 0

@@ -54,14 +54,6 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 

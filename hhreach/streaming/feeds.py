@@ -66,49 +66,58 @@ def on_time(event_date: str = "event_date", loaded_at: str = "loaded_at", days:
     return F.coalesce(F.unix_micros(F.col(loaded_at)) < cutoff, F.lit(False))
 
 
-def daily_reach_streams(spark: SparkSession, folders: Sequence[str], households_sink: str,
-                        late_sink: str, checkpoint: str, params: RunParams | None = None,
-                        files_per_trigger: int | None = None, available_now: bool = True,
-                        days: int = ALLOWANCE_DAYS) -> tuple[StreamingQuery, StreamingQuery]:
-    """Daily reach of listed campaigns from on-time impressions, and counts of late rows.
-
-    On-time rows are de-duplicated per (campaign, day, household) with a
-    watermark of ``days`` + 1 days on the event day, so a day's state is
-    dropped once its allowance has passed in the stream.  Late rows are
-    counted per (campaign, day) in a small aggregate that is rewritten
-    whole each micro-batch.
+def daily_reach_stream(spark: SparkSession, folders: Sequence[str], sink: str, checkpoint: str,
+                       params: RunParams | None = None, files_per_trigger: int | None = None,
+                       available_now: bool = True, days: int = ALLOWANCE_DAYS) -> StreamingQuery:
+    """Collect on-time households and late rows per campaign and day from all feeds.
+
+    Whether a row is on time depends on the row alone, so a feed that runs behind the
+    others loses nothing and a row dated far ahead closes no day.  Each micro-batch
+    writes its distinct on-time households, its late counts and how far each feed has
+    arrived to folders of its own; repeating a batch replaces them.
     """
     params = params or RunParams()
-    rows = feed_stream(spark, folders, files_per_trigger=files_per_trigger)
-    listed = params.campaign_ids or ()
-    valid = rows.where(F.col("event_date").isNotNull() & real_luid("luid")
-                       & F.col("campaign_id").isin(list(listed)))
-    flagged = valid.withColumn("_on_time", on_time(days=days))
-    households = (flagged.where(F.col("_on_time"))
-                  .withColumn("_day", F.to_timestamp(F.col("event_date")))
-                  .withWatermark("_day", f"{days + 1} days")
-                  .dropDuplicates(["campaign_id", "_day", "luid"])
-                  .select("campaign_id", "event_date", "luid"))
-    late = (flagged.where(~F.col("_on_time"))
-            .groupBy("campaign_id", "event_date").agg(F.count(F.lit(1)).alias("late_rows")))
-
-    def rewrite_late(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(late_sink)
-
-    q1 = _start(households, households_sink, f"{checkpoint}/households", available_now)
-    q2 = _start(late, late_sink, f"{checkpoint}/late", available_now, mode="complete",
-                foreach_batch=rewrite_late)
-    return q1, q2
-
-
-def daily_reach_result(spark: SparkSession, households_sink: str, late_sink: str) -> DataFrame:
-    """Final per-day reach: distinct on-time households and ignored late rows."""
-    reach = (spark.read.parquet(households_sink).groupBy("campaign_id", "event_date")
+    rows = None
+    for number, folder in enumerate(folders):
+        feed = feed_stream(spark, [folder], files_per_trigger=files_per_trigger).withColumn("feed", F.lit(number))
+        rows = feed if rows is None else rows.unionByName(feed)
+    listed = F.lit(True) if params.campaign_ids is None else F.col("campaign_id").isin(list(params.campaign_ids))
+    valid = F.col("event_date").isNotNull() & real_luid("luid") & F.col("campaign_id").isNotNull() & listed
+
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        flagged = batch.where(valid).withColumn("on_time", on_time(days=days))
+        keys = ["campaign_id", "event_date"]
+        parts = {"households": flagged.where("on_time").select(*keys, "luid").distinct(),
+                 "late": flagged.where("not on_time").groupBy(*keys).agg(F.count("*").alias("late_rows")),
+                 "arrived": batch.groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))}
+        for name, part in parts.items():
+            part.write.mode("overwrite").parquet(f"{sink}/{name}/batch={batch_id}")
+
+    return _start(rows, sink, checkpoint, available_now, foreach_batch=collect)
+
+
+def daily_reach_result(spark: SparkSession, sink: str, closed_only: bool = False,
+                       days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """Distinct on-time households and ignored late rows per campaign and day.
+
+    With ``closed_only`` only days that can't gain households any more: the allowance has
+    passed in every feed that has delivered rows.
+    """
+    def read(name: str, schema: str) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(f"{sink}/{name}")
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
+    keys = ["campaign_id", "event_date"]
+    reach = (read("households", "campaign_id string, event_date date, luid string").groupBy(*keys)
              .agg(F.count_distinct("luid").cast("long").alias("unique_hhs")))
-    try:
-        late = spark.read.parquet(late_sink)
-    except AnalysisException:
-        late = spark.createDataFrame([], "campaign_id string, event_date date, late_rows bigint")
-    out = reach.join(late, ["campaign_id", "event_date"], "left")
-    return out.select("campaign_id", "event_date", "unique_hhs",
-                      F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"))
+    late = (read("late", "campaign_id string, event_date date, late_rows bigint").groupBy(*keys)
+            .agg(F.sum("late_rows").alias("late_rows")))
+    if closed_only:
+        arrived = (read("arrived", "feed int, loaded_at timestamp").groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))
+                   .agg(F.min("loaded_at").alias("arrived")))
+        reach = (reach.join(F.broadcast(arrived)).where(
+            F.unix_micros("arrived") >= utc_midnight_micros(F.date_add("event_date", days + 1))))
+    return reach.join(late, keys, "left").select(
+        *keys, "unique_hhs", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))

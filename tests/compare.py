@@ -5,14 +5,32 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import functools
 import os
+import re
+import tempfile
 from collections import Counter
 
 import duckdb
+from pyspark.sql import SparkSession
 
+from hhreach.plans import BLOCKS, blocks, reporting
 from hhreach.sources.tables import INPUT_TABLES
 
 
+@functools.cache
+def block_table(data_dir: str, name: str) -> str:
+    """Files of what a building-block job returns over a data folder."""
+    spark = SparkSession.getActiveSession()
+    folder = tempfile.mkdtemp(prefix="hhreach-blocks-")
+    if hasattr(reporting, name):
+        table = getattr(reporting, name)(spark, data_dir, output_dir=f"{folder}/out")
+    else:
+        table = getattr(blocks, name)(spark, data_dir)
+    table.write.parquet(f"{folder}/{name}")
+    return f"{folder}/{name}/*.parquet"
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -20,6 +38,9 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name in BLOCKS:
+        if re.search(rf"\b{name}\b", sql):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{block_table(data_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -19,13 +19,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hhreach.operators.incremental import changed_households
 from hhreach.params import RunParams
-from hhreach.plans import blocks, incremental, insights, models, reference_sql
+from hhreach.plans import BLOCKS, blocks, incremental, insights, models, reference_sql, reporting
 from hhreach.plans.context import RunContext
 from hhreach.plans.incremental import incremental_profile_upsert, store_profile
 from hhreach.schemas import SEGMENT_COLUMNS
 from hhreach.sources.tables import read_table
-from hhreach.streaming.feeds import daily_reach_result, daily_reach_streams, exposed_households_stream
+from hhreach.streaming.feeds import FEED_SCHEMA, daily_reach_result, daily_reach_stream, exposed_households_stream
 from hhreach.streaming.sales import attributed_sales_stream
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -33,7 +34,7 @@ KEYS = ("ranked", *SEGMENT_COLUMNS)
 
 
 def _frame(data_dir: str, name: str) -> pd.DataFrame:
-    cols, rows = duckdb_rows(data_dir, reference_sql(name))
+    cols, rows = duckdb_rows(data_dir, f"SELECT * FROM {name}" if name in BLOCKS else reference_sql(name))
     return pd.DataFrame(rows, columns=cols)
 
 
@@ -51,13 +52,62 @@ def _land(df, folder: str, pieces: int) -> list[str]:
 
 # Incremental ----------------------------------------------------------------
 
+def test_incremental_merge_takes_later_arrivals(spark, sf0001, tmp_path):
+    """Credits that arrive after a merge, in the same month or without an arrival time, are merged next."""
+    data, names = tmp_path / "data", ("subcampaigns", "campaigns")
+    for name in names:
+        read_table(spark, sf0001, name).write.parquet(f"{data}/{name}.parquet")
+    credits = read_table(spark, sf0001, "attributed_transactions")
+    cut = dt.datetime(2024, 5, 11, tzinfo=dt.timezone.utc)
+    early = F.coalesce(F.col("loaded_at") <= F.lit(cut), F.col("transaction_date") < F.lit("2024-03-01"))
+    target = f"{data}/attributed_transactions.parquet"
+
+    def merged(params: RunParams) -> list:
+        return sorted(incremental.incremental_attributed_sales_merge(
+            spark, str(data), params=params, output_dir=str(tmp_path / "out")).collect(), key=repr)
+
+    def recomputed(params: RunParams) -> list:
+        return sorted(blocks.attributed_sales(spark, str(data), params).collect(), key=repr)
+
+    credits.where(early).write.parquet(target)
+    assert merged(RunParams()) == recomputed(RunParams())
+    credits.where(~F.coalesce(early, F.lit(False))).write.mode("append").parquet(target)
+    assert merged(RunParams()) == recomputed(RunParams())
+    other = RunParams(strategy="last_touch_14d")
+    assert merged(other) == recomputed(other) != recomputed(RunParams())
+
+
+def test_moved_value_changes_household(spark):
+    """A value that moves to the neighbouring column, leaving NULL behind, is a change."""
+    schema = "household_id long, adults_raw string, children_raw string"
+    before = spark.createDataFrame([(1, "2", None), (2, "1", "1")], schema)
+    after = spark.createDataFrame([(1, None, "2"), (2, "1", "1")], schema)
+    assert [r.household_id for r in changed_households(before, after).collect()] == [1]
+
+
+def test_history_replaces_only_its_own_date(spark, sf0001, out_dir):
+    dates = (dt.date(2024, 6, 30), dt.date(2024, 9, 30))
+    none = RunParams(campaign_ids=("absent",))
+    assert reporting.exposure_report_history(spark, sf0001, dates[:1], none, out_dir).count() == 0
+    full = reporting.exposure_report_history(spark, sf0001, dates, output_dir=out_dir).groupBy("report_date").count().collect()
+    assert len(full) == 2
+    left = reporting.exposure_report_history(spark, sf0001, dates[:1], none, out_dir).groupBy("report_date").count().collect()
+    assert left == [row for row in full if row.report_date == dates[1]]
+
+
+def test_insight_for_other_campaigns(spark, sf0001):
+    other = spark.read.parquet(f"{sf0001}/impressions_display.parquet").where("campaign_id <> '0TWUigO'").first().campaign_id
+    found = insights.feed_overlap_reach(spark, sf0001, RunParams(campaign_ids=(other,), categories=None)).collect()
+    assert {row.campaign_id for row in found} == {other}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_incremental_merge_equals_full_recompute(spark, request, folder, out_dir):
     data_dir = request.getfixturevalue(folder)
     first = incremental.incremental_attributed_sales_merge(spark, data_dir, output_dir=out_dir)
-    assert_same_rows(first, data_dir, reference_sql("attributed_sales"))
+    assert_same_rows(first, data_dir, "SELECT * FROM attributed_sales")
     again = incremental.incremental_attributed_sales_merge(spark, data_dir, output_dir=out_dir)
-    assert_same_rows(again, data_dir, reference_sql("attributed_sales"))
+    assert_same_rows(again, data_dir, "SELECT * FROM attributed_sales")
 
 
 def test_incremental_merge_any_batch_split(spark, sf0001, out_dir):
@@ -66,7 +116,7 @@ def test_incremental_merge_any_batch_split(spark, sf0001, out_dir):
              dt.datetime(2030, 1, 1, tzinfo=utc)]
     merged = incremental.incremental_attributed_sales_merge(spark, sf0001, marks=marks,
                                                             output_dir=out_dir)
-    assert_same_rows(merged, sf0001, reference_sql("attributed_sales"))
+    assert_same_rows(merged, sf0001, "SELECT * FROM attributed_sales")
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -84,9 +134,9 @@ def test_profile_upsert_equals_recompute(spark, request, folder, tmp_path):
     store = str(tmp_path / "profile_store")
     store_profile(spark, previous, store)
     updated = incremental_profile_upsert(spark, previous, current, store)
-    assert_same_rows(updated, data_dir, reference_sql("household_profile"))
+    assert_same_rows(updated, data_dir, "SELECT * FROM household_profile")
     again = incremental_profile_upsert(spark, current, current, store)
-    assert_same_rows(again, data_dir, reference_sql("household_profile"))
+    assert_same_rows(again, data_dir, "SELECT * FROM household_profile")
 
 
 # Streaming ------------------------------------------------------------------
@@ -108,7 +158,7 @@ def test_exposed_pairs_stream_resumes_to_batch_result(spark, odd, tmp_path):
     deliver([2, 3])
     exposed_households_stream(spark, landing, sink, checkpoint, files_per_trigger=1).awaitTermination()
     out = spark.read.parquet(sink).select("luid", "campaign_id")
-    assert_same_rows(out, odd, reference_sql("exposed_households"))
+    assert_same_rows(out, odd, "SELECT * FROM exposed_households")
 
 
 def test_sales_stream_resumes_to_batch_totals(spark, odd, tmp_path):
@@ -121,21 +171,26 @@ def test_sales_stream_resumes_to_batch_totals(spark, odd, tmp_path):
             spark.read.parquet(path).write.mode("append").parquet(landing)
         attributed_sales_stream(spark, landing, cmap, sink, checkpoint,
                                 files_per_trigger=1).awaitTermination()
-    assert_same_rows(spark.read.parquet(sink), odd, reference_sql("attributed_sales"))
+    assert_same_rows(spark.read.parquet(sink), odd, "SELECT * FROM attributed_sales")
 
 
 def test_daily_on_time_reach_stream(spark, odd, tmp_path):
-    folders = []
+    """The second feed runs two files behind, and a row dated far ahead arrives first."""
+    sink, folders, pieces = str(tmp_path / "reach"), [], []
+    ahead = spark.createDataFrame([("1", "elsewhere", None, dt.date(2090, 1, 1), 1, None)], FEED_SCHEMA)
     for name in ("impressions_display", "impressions_dsp"):
-        folder = str(tmp_path / "landing" / name)
-        for path in _land(read_table(spark, odd, name), str(tmp_path / "parts" / name), 3):
-            spark.read.parquet(path).write.mode("append").parquet(folder)
-        folders.append(folder)
-    hh, late = str(tmp_path / "hh"), str(tmp_path / "late")
-    for q in daily_reach_streams(spark, folders, hh, late, str(tmp_path / "ck"), files_per_trigger=1):
-        q.awaitTermination()
+        folders.append(str(tmp_path / "landing" / name))
+        ahead.write.parquet(folders[-1])
+        pieces.append(_land(read_table(spark, odd, name), str(tmp_path / "parts" / name), 4))
+    for step in range(6):
+        for folder, own, lag in zip(folders, pieces, (0, 2)):
+            if 0 <= step - lag < len(own):
+                spark.read.parquet(own[step - lag]).write.mode("append").parquet(folder)
+        daily_reach_stream(spark, folders, sink, str(tmp_path / "ck")).awaitTermination()
     got = {(r.campaign_id, r.event_date): (r.unique_hhs, r.late_rows)
-           for r in daily_reach_result(spark, hh, late).collect()}
+           for r in daily_reach_result(spark, sink).collect()}
+    closed = daily_reach_result(spark, sink, closed_only=True)
+    assert 0 < closed.count() <= len(got)
 
     listed = set(RunParams().campaign_ids)
     luids, late_rows = defaultdict(set), Counter()
