@@ -122,14 +122,15 @@ def mix_sources(documents: DataFrame, limits: MixtureLimits = MixtureLimits(), s
     of their own; rows that repeat a doc_id are read alike; empty texts cost nothing.
     """
     names = ("n_words", "weight", "copies", "reads")
-    documents = documents.drop(*names).withColumn("n_words", count_words(F.col("text")))
-    budgets = _budgets(cut_lineage(documents.select("doc_id", "source", "n_words")), limits, seed)
+    documents = documents.drop(*names)
+    # The row travels whole, so that its columns can't clash with those of the plan.
+    documents = documents.select("doc_id", "source", count_words(F.col("text")).alias("n_words"), F.struct("*").alias("row"))
+    budgets = _budgets(cut_lineage(documents.drop("row")), limits, seed)
     order = _key(F.lit(seed), F.col("passes") + 1, "source", "block")
     again = F.coalesce((order < F.col("last_order")) | (
         (order == F.col("last_order")) & (_key(F.lit(seed), "doc_id") <= F.col("last_place"))), F.lit(False))
-    kept = documents.columns
     return (_with_sources(documents, budgets).withColumn("block", _block(seed))
             .withColumn("copies", F.col("passes") + again.cast("int"))
             .withColumn("reads", F.transform(F.sequence(F.lit(1), "copies"), lambda k: F.struct(
                 k.alias("pass"), _key(F.lit(seed), k, "source", "block").alias("block"))))
-            .select(*kept, "weight", "copies", "reads"))
+            .select("row.*", *names))

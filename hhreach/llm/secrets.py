@@ -39,7 +39,9 @@ TRAINING_DOCUMENTS = 2000
 #: Longer texts are scanned like all others but not learned from, so the sample stays small.
 TRAINING_CHARS = 20_000
 #: Log-likelihood ratio, in nats for each character, from which a string counts as random.
-MIN_RATIO = 0.75
+MIN_RATIO = 3.0
+#: Fewer different characters are a ruler or a counter, however unusual.
+MIN_CHARACTERS = 8
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _CODES = np.full(128, len(_ALPHABET), np.int64)
@@ -57,6 +59,21 @@ def random_samples(count: int = 4000, seed: int = 7) -> list[str]:
             for i in range(count)]
 
 
+def identifier_samples(words: list[str], seed: int = 8) -> list[str]:
+    """Names as programs, files and addresses hold them, made of runs of two to four ordinary words."""
+    draw = random.Random(seed)
+    samples, at = [], 0
+    while at < len(words):
+        own = [word.lower() for word in words[at:at + draw.randint(2, 4)]]
+        at += len(own)
+        joint = draw.choice(("_", "-", "/", "", "camel"))
+        name = "".join(map(str.capitalize, own)) if joint == "camel" else joint.join(own)
+        name = name.upper() if draw.random() < 0.1 else name
+        samples.append(name + draw.choice(("", joint[:1] if joint != "camel" else "")) + str(draw.randint(0, 10**draw.randint(1, 8)))
+                       if draw.random() < 0.5 else name)
+    return samples
+
+
 @dataclass(frozen=True)
 class RandomnessModel:
     """Log-likelihood ratio of each character after the one before it: random over ordinary."""
@@ -73,12 +90,14 @@ class RandomnessModel:
         return float(self.ratios[codes[:-1], codes[1:]].mean())
 
 
-def _log_transitions(samples: list[str], prior: float = 0.5) -> np.ndarray:
-    counts = np.full((len(_ALPHABET) + 1,) * 2, prior)
+def _log_transitions(samples: list[str], prior: float = 0.5, backing: float = 5.0) -> np.ndarray:
+    """Log chance of each character after another; rare pairs fall back on how common the second one is."""
+    counts = np.zeros((len(_ALPHABET) + 1,) * 2)
     for sample in samples:
         codes = _CODES[np.frombuffer(sample.encode("ascii"), np.uint8)]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    alone = counts.sum(axis=0) + prior
+    return np.log((counts + backing * alone / alone.sum()) / (counts.sum(axis=1, keepdims=True) + backing))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -97,7 +116,7 @@ def random_spans(text: str, known: list[tuple[int, int, str]], model: Randomness
     """Spans of strings that look random and don't overlap a known span."""
     found = []
     for m in _STRING.finditer(text):
-        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and len(set(m[0])) >= MIN_CHARACTERS
         if mixed and model.ratio(m[0]) >= MIN_RATIO and not any(s < m.end() and m.start() < e for s, e, _ in known):
             found.append((*m.span(), RANDOM))
     return found
@@ -116,7 +135,7 @@ def fit_model(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) ->
         secret += [m[0] for s, e, _ in spans for m in _STRING.finditer(row["text"], s, e)]
         ordinary += [m[0] for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", row["text"])
                      if not any(s < m.end() and m.start() < e for s, e, _ in spans)]
-    return RandomnessModel.fit(secret, ordinary)
+    return RandomnessModel.fit(secret, ordinary + identifier_samples([x for x in ordinary if x.isalpha()]))
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:

@@ -52,12 +52,13 @@ class ToxicityModel:
 
     def passages(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and (first word, last word, score) of each maximal segment."""
-        found, total, best, start, last, end = [], 0.0, 0.0, 0, 0, 0
+        found, total, best, start, last, end = [], 0.0, 0.0, 0, -1, 0
         tokens = _WORD.findall(text.lower())
         weights = self.weights
         for i, word in enumerate(tokens):
             weight = weights.get(word[:STEM_LETTERS])
-            if weight is None:
+            # A word said again at once adds nothing, or one rare stem repeated at length would look toxic.
+            if weight is None or i and word == tokens[i - 1]:
                 continue
             total -= DRIFT * (i - last - 1)
             if total <= 0:
