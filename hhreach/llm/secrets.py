@@ -39,7 +39,7 @@ TRAINING_DOCUMENTS = 2000
 #: Longer texts are scanned like all others but not learned from, so the sample stays small.
 TRAINING_CHARS = 20_000
 #: Log-likelihood ratio, in nats for each character, from which a string counts as random.
-MIN_RATIO = 3.0
+MIN_RATIO = 1.2
 #: Fewer different characters are a ruler or a counter, however unusual.
 MIN_CHARACTERS = 8
 
@@ -90,14 +90,15 @@ class RandomnessModel:
         return float(self.ratios[codes[:-1], codes[1:]].mean())
 
 
-def _log_transitions(samples: list[str], prior: float = 0.5, backing: float = 5.0) -> np.ndarray:
+def _log_transitions(samples: list[str], even: float = 0.02, backing: float = 5.0) -> np.ndarray:
     """Log chance of each character after another; rare pairs fall back on how common the second one is."""
     counts = np.zeros((len(_ALPHABET) + 1,) * 2)
     for sample in samples:
         codes = _CODES[np.frombuffer(sample.encode("ascii"), np.uint8)]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    alone = counts.sum(axis=0) + prior
-    return np.log((counts + backing * alone / alone.sum()) / (counts.sum(axis=1, keepdims=True) + backing))
+    alone = (1 - even) * counts.sum(axis=0) / max(counts.sum(), 1) + even / len(counts)
+    # Shares, not counts, so that the ratios mean the same for a small and a large sample.
+    return np.log((1 - even) * (counts + backing * alone) / (counts.sum(axis=1, keepdims=True) + backing) + even * alone)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
