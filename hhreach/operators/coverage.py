@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hhreach.sources.sinks import cut_lineage
 
+#: Campaigns examined together in one pass; their overlaps are at most 2**16 counts.
+CAMPAIGNS_AT_ONCE = 16
 
-def greedy_reach_order(pairs: DataFrame) -> DataFrame:
+
+def greedy_reach_order(pairs: DataFrame, at_once: int = CAMPAIGNS_AT_ONCE) -> DataFrame:
     """Order campaigns by the households each adds to the covered set.
 
-    ``pairs`` holds distinct (campaign_id, luid).  Each step is one
-    distributed aggregation over the pairs whose household is still
-    uncovered: the campaign with the largest gain (smallest id on ties) is
-    picked, and its households are removed from the remaining pairs.  The
-    remaining pairs stay hash-partitioned by household, so removing a
-    campaign's households is a join inside each partition without a
-    shuffle; they shrink every step and are checkpointed, so lineage stays
-    one step long and a lost executor recomputes at most one step.  The
-    number of steps is at most the number of campaigns.
+    ``pairs`` holds distinct (campaign_id, luid).  Each pass looks at the ``at_once``
+    campaigns that would add most and counts the uncovered households by which of them
+    reached them.  These counts settle one pick after another, smallest id first on ties, as
+    long as the pick beats what the best campaign outside could add: gains only
+    shrink.  Households of the picked campaigns are then removed; pairs stay partitioned by
+    household, so that needs no shuffle.  Each pass settles at least one pick.
     """
     spark = pairs.sparkSession
-    remaining = cut_lineage(pairs.where(F.col("campaign_id").isNotNull())
+    remaining = cut_lineage(pairs.where("campaign_id is not null and luid is not null")
                             .select("campaign_id", "luid").distinct()
                             .repartition("luid"))
-    steps = []
-    covered = 0
+    steps: list[tuple[int, str, int, int]] = []
     while True:
-        best = (remaining.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("gain"))
-                .orderBy(F.col("gain").desc(), F.col("campaign_id").asc()).first())
-        if best is None or best["gain"] == 0:
+        best = [(-row["gain"], row["campaign_id"]) for row in remaining.groupBy("campaign_id").agg(F.count("*").alias("gain"))
+                .orderBy(F.desc("gain"), "campaign_id").limit(at_once + 1).collect()]
+        if not best:
             break
-        covered += best["gain"]
-        steps.append((len(steps) + 1, best["campaign_id"], best["gain"], covered))
-        newly = remaining.where(F.col("campaign_id") == best["campaign_id"]).select("luid")
-        remaining = cut_lineage(remaining.join(newly, "luid", "left_anti"))
-    schema = "step bigint, campaign_id string, new_hhs bigint, cumulative_hhs bigint"
-    return spark.createDataFrame(steps, schema)
+        names, outside = [name for _, name in best[:at_once]], best[at_once:]
+        flag = F.coalesce(*(F.when(F.col("campaign_id") == name, F.lit(1 << k)) for k, name in enumerate(names)))
+        counts = (remaining.where(F.col("campaign_id").isin(names)).groupBy("luid").agg(F.bit_or(flag).alias("held"))
+                  .groupBy("held").count().collect())
+        held, households = np.array([row["held"] for row in counts]), np.array([row["count"] for row in counts])
+        picked = []
+        while True:
+            gain, name = min((-int(households[held >> k & 1 == 1].sum()), name) for k, name in enumerate(names))
+            if gain == 0 or outside and (gain, name) > outside[0]:
+                break
+            picked.append(name)
+            steps.append((len(steps) + 1, name, -gain, (steps[-1][3] if steps else 0) - gain))
+            households = np.where(held >> names.index(name) & 1 == 1, 0, households)
+        covered = remaining.where(F.col("campaign_id").isin(picked)).select("luid")
+        remaining = cut_lineage(remaining.join(covered, "luid", "left_anti"))
+    return spark.createDataFrame(steps, "step bigint, campaign_id string, new_hhs bigint, cumulative_hhs bigint")

@@ -23,6 +23,26 @@ DEFAULT_LABELS: dict[str, str] = {
 }
 
 
+_defaults: dict[str, object] = {}
+
+
+def set_defaults(as_of: dt.date | None = None, campaign_ids: tuple[str, ...] | None = None,
+                 categories: tuple[str, ...] | None = None) -> None:
+    """State the run date and selection of this process's runs that don't give their own.
+
+    Without this, runs are dated today (UTC) and select all campaigns and categories.
+    """
+    _defaults.update(as_of=as_of, campaign_ids=campaign_ids, categories=categories)
+
+
+def _default(name: str) -> object:
+    return field(default_factory=lambda: _defaults.get(name))
+
+
+def _run_date() -> dt.date:
+    return _defaults.get("as_of") or dt.datetime.now(dt.timezone.utc).date()
+
+
 @dataclass(frozen=True)
 class RunParams:
     """Selection and window of one reporting run.
@@ -30,16 +50,16 @@ class RunParams:
     ``campaign_ids``, ``campaign_names`` and ``subcategories`` narrow the
     conversion report; ``None`` means no condition and an empty tuple selects
     nothing.  ``categories`` narrows the impression feeds.  The trailing window
-    runs from ``as_of`` minus ``months`` calendar months to ``as_of``, both
+    runs from ``as_of`` (by default today) minus ``months`` calendar months to ``as_of``, both
     ends included.
     """
 
-    as_of: dt.date = dt.date(2024, 9, 30)
+    as_of: dt.date = field(default_factory=_run_date)
     months: int = 12
-    campaign_ids: tuple[str, ...] | None = ("0TWUigO", "1YfPxYW", "yjN8w85")
+    campaign_ids: tuple[str, ...] | None = _default("campaign_ids")
     campaign_names: tuple[str, ...] | None = None
     subcategories: tuple[str, ...] | None = None
-    categories: tuple[str, ...] | None = ("HOT CEREAL L3", "DOG TREATS")
+    categories: tuple[str, ...] | None = _default("categories")
     strategy: str = "fair_share_14d"
     labels: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_LABELS))
 

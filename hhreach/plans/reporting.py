@@ -149,19 +149,18 @@ def audience_reports_refresh(spark: SparkSession, data_dir: str, params: RunPara
     return counts[0].unionByName(counts[1])
 
 
-HISTORY_DATES = (dt.date(2024, 6, 30), dt.date(2024, 9, 30))
-
-
 def exposure_report_history(spark: SparkSession, data_dir: str,
-                            run_dates: tuple[dt.date, ...] = HISTORY_DATES,
+                            run_dates: tuple[dt.date, ...] | None = None,
                             params: RunParams | None = None,
                             output_dir: str | None = None) -> DataFrame:
     """Keep one exposure report per run date in a table partitioned by report_date.
 
     Each run replaces only its own date's folder, also when it has no rows, so other
-    dates stay.  The profile is stored once and read for every date.
+    dates stay.  The profile is stored once and read for every date.  Without
+    ``run_dates`` the report is made for the run date and for three months before it.
     """
     base = params or RunParams()
+    run_dates = run_dates or (base.with_(months=3).window_start, base.as_of)
     path = f"{_root(spark, output_dir)}/exposure_report_history"
     ctx = RunContext(spark, data_dir, base)
     ctx.require(*EXPOSURE_INPUTS)

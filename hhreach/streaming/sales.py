@@ -22,9 +22,10 @@ def attributed_sales_stream(spark: SparkSession, folder: str, cmap: DataFrame, s
     """Maintain attributed sales in ``sink`` as credit files land in ``folder``.
 
     Credits join the static campaign map as they arrive; the running sums
-    live in the stream's state, and after each micro-batch the full set of
-    totals replaces the sink table.  Replaying a micro-batch after a stop
-    rewrites the same totals, so nothing is counted twice.
+    live in the stream's state, and each micro-batch writes the totals that it
+    changed to a folder of its own.  Replaying a micro-batch after a stop
+    rewrites the same totals, so nothing is counted twice.  Read the sink with
+    :func:`attributed_sales_totals`.
     """
     params = params or RunParams()
     reader = spark.readStream.schema(TRANSACTION_SCHEMA)
@@ -34,11 +35,17 @@ def attributed_sales_stream(spark: SparkSession, folder: str, cmap: DataFrame, s
     sums = credits.groupBy(*SALES_KEYS).agg(
         F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
 
-    def replace_totals(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    writer = (sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(replace_totals))
+    writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_changed))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
+
+
+def attributed_sales_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest total of every key that :func:`attributed_sales_stream` has written to ``sink``."""
+    return (spark.read.parquet(sink).groupBy(*SALES_KEYS)
+            .agg(F.max_by("attributed_amount", "batch").alias("attributed_amount")))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from hhreach.params import set_defaults
+
+#: Run date and selection that the statements in ``hhreach/plans/sql`` are written for.
+set_defaults(as_of=dt.date(2024, 9, 30), campaign_ids=("0TWUigO", "1YfPxYW", "yjN8w85"), categories=("HOT CEREAL L3", "DOG TREATS"))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -27,7 +27,7 @@ from hhreach.plans.incremental import incremental_profile_upsert, store_profile
 from hhreach.schemas import SEGMENT_COLUMNS
 from hhreach.sources.tables import read_table
 from hhreach.streaming.feeds import FEED_SCHEMA, daily_reach_result, daily_reach_stream, exposed_households_stream
-from hhreach.streaming.sales import attributed_sales_stream
+from hhreach.streaming.sales import attributed_sales_stream, attributed_sales_totals
 from tests.compare import assert_same_rows, duckdb_rows
 
 KEYS = ("ranked", *SEGMENT_COLUMNS)
@@ -171,7 +171,7 @@ def test_sales_stream_resumes_to_batch_totals(spark, odd, tmp_path):
             spark.read.parquet(path).write.mode("append").parquet(landing)
         attributed_sales_stream(spark, landing, cmap, sink, checkpoint,
                                 files_per_trigger=1).awaitTermination()
-    assert_same_rows(spark.read.parquet(sink), odd, "SELECT * FROM attributed_sales")
+    assert_same_rows(attributed_sales_totals(spark, sink), odd, "SELECT * FROM attributed_sales")
 
 
 def test_daily_on_time_reach_stream(spark, odd, tmp_path):
