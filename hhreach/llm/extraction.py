@@ -1,9 +1,9 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
 A page is read as one sequence of words and tags.  Words that stand in ordinary markup
-score above zero; tags, and words inside menus, notices and other furniture, score below,
-except for tags that labelled pages use mainly inside articles.  One linear scan finds
-the contiguous stretch with the highest sum; furniture inside it is left out.
+score above zero and tags below, except for tags that labelled pages use mainly inside
+articles.  Menus, notices and other furniture score nothing, as they are left out of the
+text wherever they stand.  One linear scan finds the contiguous stretch with the highest sum.
 """
 
 from __future__ import annotations
@@ -58,10 +58,9 @@ _CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset f
 
 @dataclass(frozen=True)
 class RegionWeights:
-    """Scores of a word in ordinary markup, of a word in furniture, and of tags by name."""
+    """Scores of a word and of tags by name, in ordinary markup."""
 
     word: float = 1.0
-    furniture_word: float = -1.0
     tags: dict[str, float] = field(default_factory=dict)
     other_tag: float = -0.5
 
@@ -99,6 +98,7 @@ def read_pieces(page: str) -> list[Piece]:
         name = m[3].lower()
         if name not in _INLINE:
             block += 1
+        inside = furniture > 0
         if m[2]:
             same = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if same is not None:
@@ -113,7 +113,8 @@ def read_pieces(page: str) -> list[Piece]:
                 open_tags.append((name, marked))
                 furniture += marked
                 main += name in _MAIN
-        pieces.append(Piece(name, True, block, furniture > 0, main > 0))
+        # The tags around furniture belong to it.
+        pieces.append(Piece(name, True, block, inside or furniture > 0, main > 0))
     if at < len(page):
         pieces.append(Piece(page[at:], False, block, furniture > 0, main > 0))
     return pieces
@@ -142,12 +143,12 @@ def fit_weights(pages: list[str]) -> RegionWeights:
     def ratio(name: str) -> float:
         return math.log((inside[name] + 1) / (total_in + kinds)) - math.log((outside[name] + 1) / (total_out + kinds))
 
-    # Words keep a positive and furniture a negative score, whatever a small sample says, and
-    # no single tag outweighs a few words, as pages laid out differently use it elsewhere.
+    # Words keep a positive score, whatever a small sample says, and no single tag outweighs
+    # a word, as pages laid out differently use it elsewhere.
     word = max(0.5, ratio(""))
     tags = {name: max(-word, min(word, ratio(name))) for name in inside.keys() | outside.keys()
             if name and name not in _MAIN and name not in _INLINE}
-    return RegionWeights(word, -word, tags)
+    return RegionWeights(word, tags)
 
 
 def main_text(page: str, weights: RegionWeights) -> str:
@@ -156,10 +157,12 @@ def main_text(page: str, weights: RegionWeights) -> str:
     total = best = 0.0
     start, region = 0, (0, 0)
     for i, piece in enumerate(pieces):
+        if piece.furniture:
+            continue
         if piece.is_tag:
             total += 0.0 if piece.text in _INLINE else weights.tags.get(piece.text, weights.other_tag)
         else:
-            total += len(piece.text.split()) * (weights.furniture_word if piece.furniture else weights.word)
+            total += len(piece.text.split()) * weights.word
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -90,3 +90,11 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == texts[4] == ""
     assert texts[6] == "\n".join(["Many words stand in this paragraph."] * 20_000)
     assert texts[None] == "Words without an id."
+
+
+def test_long_boxes_inside_an_article_cost_no_text():
+    box = "<aside><p>" + "Other stories that readers liked. " * 40 + "</p></aside>"
+    opening, body, ending = "A short opening of the text.", "The body of the text has some more words. " * 5, "A short ending."
+    page = f"<nav>Home</nav><div><p>{opening}</p>{box}<p>{body}</p>{box.replace('aside', 'form')}<p>{ending}</p></div>"
+    for weights in (extraction.RegionWeights(), extraction.fit_weights([ARTICLE])):
+        assert extraction.main_text(page, weights) == f"{opening}\n{body.strip()}\n{ending}"
