@@ -33,17 +33,23 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_ROLE_WORD = re.compile(r"[a-z]+")
+_NAME_PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 #: Elements that never hold main text.
 _FURNITURE_TAGS = frozenset("nav header footer aside form button menu dialog".split())
-#: Words in class, id or role that mark an element as furniture.
+#: Names in class, id or role that mark an element as furniture.
 _FURNITURE_ROLES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notices pager "
     "pagination popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split())
+_COMMENTS = frozenset(("comment", "comments", "disqus"))
+#: Words that such a name may also have, as in "sidebar-left" or "comments-area".  Any other word
+#: changes what the name says: "has-sidebar" and "no-comments" stand on whole pages.
+_NEUTRAL = frozenset(
+    "area bar block body bottom box buttons container content div global inner items left links list main outer page panel posts "
+    "primary right secondary section site slot text top unit wrap wrapper".split())
 #: Elements whose text runs on within a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -76,48 +82,96 @@ class Piece:
     main: bool
 
 
+def _role_marks(attributes: str, in_main: bool) -> frozenset[str]:
+    """Words by which a class, id or role names furniture; inside an article a header is part of the text."""
+    found: frozenset[str] = frozenset()
+    for value in _ROLE.findall(attributes):
+        for name in "".join(value).lower().split():
+            parts = frozenset(_NAME_PART.findall(name))
+            marks = parts & _FURNITURE_ROLES
+            if parts <= _FURNITURE_ROLES | _NEUTRAL and not (in_main and marks == {"header"}):
+                found |= marks
+    return found
+
+
+@dataclass
+class _Element:
+    """An element of a page: where it stands, what marks it as furniture, and the characters of text in it."""
+
+    name: str
+    parent: int
+    by_tag: bool = False
+    by_role: frozenset[str] = frozenset()
+    chars: int = 0
+
+
+def _furniture(elements: list[_Element]) -> list[bool]:
+    """Whether each element is furniture or stands in some; parents come before their children.
+
+    Roles never mark a main element, the longest article that is no comment, or what holds
+    them.  Other articles can be furniture, as comments and teasers are often marked up so.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.parent].chars += element.chars
+    articles = [i for i, element in enumerate(elements) if element.name == "article" and _COMMENTS.isdisjoint(element.by_role)]
+    kept = {i for i, element in enumerate(elements) if element.name == "main"}
+    kept.update(sorted(articles, key=lambda i: -elements[i].chars)[:1])
+    for i in range(len(elements) - 1, 0, -1):
+        if i in kept:
+            kept.add(elements[i].parent)
+    found = [False]
+    for i, element in enumerate(elements[1:], 1):
+        found.append(found[element.parent] or element.by_tag or bool(element.by_role) and i not in kept)
+    return found
+
+
 def read_pieces(page: str) -> list[Piece]:
     """Text runs and tags of a page in order; scripts, styles, head and comments are skipped."""
-    pieces: list[Piece] = []
-    open_tags: list[tuple[str, bool]] = []
-    furniture = main = block = at = 0
+    # Text or tag name, whether it is a tag, block, innermost element, and whether it stands in an article.
+    read: list[tuple[str, bool, int, int, bool]] = []
+    elements = [_Element("", 0)]
+    open_tags = [0]
+    main = block = at = 0
 
     def close(upto: int) -> None:
-        nonlocal furniture, main
+        nonlocal main
         while len(open_tags) > upto:
-            name, marked = open_tags.pop()
-            furniture -= marked
-            main -= name in _MAIN
+            main -= elements[open_tags.pop()].name in _MAIN
+
+    def add_text(end: int) -> None:
+        if end > at:
+            read.append((page[at:end], False, block, open_tags[-1], main > 0))
+            elements[open_tags[-1]].chars += end - at
 
     for m in _MARKUP.finditer(page):
-        if m.start() > at:
-            pieces.append(Piece(page[at:m.start()], False, block, furniture > 0, main > 0))
+        add_text(m.start())
         at = m.end()
         if not m[3]:
             continue
         name = m[3].lower()
         if name not in _INLINE:
             block += 1
-        inside = furniture > 0
+        # The tags around an element belong to it.
+        owner = open_tags[-1]
         if m[2]:
-            same = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
+            same = next((i for i in range(len(open_tags) - 1, 0, -1) if elements[open_tags[i]].name == name), None)
             if same is not None:
+                owner = open_tags[same]
                 close(same)
         else:
-            if open_tags and name in _CLOSED_BY.get(open_tags[-1][0], ()):
+            if name in _CLOSED_BY.get(elements[owner].name, ()):
                 close(len(open_tags) - 1)
+                owner = open_tags[-1]
             if name not in _EMPTY and name not in _INLINE:
-                roles = {w for r in _ROLE.findall(m[4]) for w in _ROLE_WORD.findall("".join(r).lower())} if m[4] else ()
-                marked = name not in ("body", "html") and not _FURNITURE_ROLES.isdisjoint(roles) or (
-                    name in _FURNITURE_TAGS and not (name == "header" and main))
-                open_tags.append((name, marked))
-                furniture += marked
+                elements.append(_Element(name, owner, name in _FURNITURE_TAGS and not (name == "header" and main),
+                                         _role_marks(m[4], main > 0) if m[4] and name not in ("body", "html") else frozenset()))
+                owner = len(elements) - 1
+                open_tags.append(owner)
                 main += name in _MAIN
-        # The tags around furniture belong to it.
-        pieces.append(Piece(name, True, block, inside or furniture > 0, main > 0))
-    if at < len(page):
-        pieces.append(Piece(page[at:], False, block, furniture > 0, main > 0))
-    return pieces
+        read.append((name, True, block, owner, main > 0))
+    add_text(len(page))
+    furniture = _furniture(elements)
+    return [Piece(text, is_tag, in_block, furniture[element], in_main) for text, is_tag, in_block, element, in_main in read]
 
 
 def fit_weights(pages: list[str]) -> RegionWeights:

@@ -98,3 +98,19 @@ def test_long_boxes_inside_an_article_cost_no_text():
     page = f"<nav>Home</nav><div><p>{opening}</p>{box}<p>{body}</p>{box.replace('aside', 'form')}<p>{ending}</p></div>"
     for weights in (extraction.RegionWeights(), extraction.fit_weights([ARTICLE])):
         assert extraction.main_text(page, weights) == f"{opening}\n{body.strip()}\n{ending}"
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<article class="post has-sidebar">', "</article>"), ('<main class="no-comments">', "</main>"),
+    ('<div id="content" class="with-header">', "</div>"), ('<article class="widget">', "</article>"),
+    ('<div class="social"><p></p><article>', "</article></div>")])
+def test_class_names_of_an_article_cost_no_text(start, end):
+    page = (f'<div class="site-header">Name of the site</div>{start}<div class="entry-header"><h1>The headline</h1></div>'
+            f'<p>Some words of the article, and some more.</p>{end}<div class="sidebar-left"><p>Words beside it.</p></div>'
+            '<div id="comments" class="comments-area"><article class="comment"><p>A reader answers.</p></article></div>')
+    assert extraction.main_text(page, extraction.RegionWeights()) == "The headline\nSome words of the article, and some more."
+
+
+def test_header_classes_inside_an_article_are_text():
+    page = '<div class="header">Site</div><article><div class="header"><h1>The headline</h1></div><p>Some words of the article.</p></article>'
+    assert extraction.main_text(page, extraction.RegionWeights()) == "The headline\nSome words of the article."
