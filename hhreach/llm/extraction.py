@@ -29,9 +29,16 @@ TRAINING_CHARS = 200_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|title|svg|iframe|object|head(?=[\s>]))\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|title|svg|iframe|object)\b[^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+#: End tags of skipped elements.  Without one, browsers take the rest of the page for the
+#: content of these elements, but read on after the start tag of the others.
+_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
+        for name in "script style noscript template textarea select title svg iframe object".split()}
+_TO_THE_END = frozenset("script style noscript template textarea title iframe".split())
+#: Elements that can stand in a head; any other one ends it, as text does.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes".split())
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -132,6 +139,8 @@ def read_pieces(page: str) -> list[Piece]:
     elements = [_Element("", 0)]
     open_tags = [0]
     main = block = at = 0
+    in_head = False
+    unclosed: set[str] = set()
 
     def close(upto: int) -> None:
         nonlocal main
@@ -143,12 +152,29 @@ def read_pieces(page: str) -> list[Piece]:
             read.append((page[at:end], False, block, open_tags[-1], main > 0))
             elements[open_tags[-1]].chars += end - at
 
-    for m in _MARKUP.finditer(page):
-        add_text(m.start())
+    while m := _MARKUP.search(page, at):
+        in_head = in_head and not page[at:m.start()].strip()
+        if not in_head:
+            add_text(m.start())
         at = m.end()
+        if m[1]:
+            name = m[1].lower()
+            end = None if name in unclosed or name == "svg" and m[0].endswith("/>") else _END[name].search(page, at)
+            if end:
+                at = end.end()
+            elif name in _TO_THE_END:
+                at = len(page)
+            elif not m[0].endswith("/>"):
+                unclosed.add(name)
         if not m[3]:
             continue
         name = m[3].lower()
+        if name == "head":
+            in_head = not m[2]
+            continue
+        in_head = in_head and name in _IN_HEAD
+        if in_head:
+            continue
         if name not in _INLINE:
             block += 1
         # The tags around an element belong to it.

@@ -114,3 +114,17 @@ def test_class_names_of_an_article_cost_no_text(start, end):
 def test_header_classes_inside_an_article_are_text():
     page = '<div class="header">Site</div><article><div class="header"><h1>The headline</h1></div><p>Some words of the article.</p></article>'
     assert extraction.main_text(page, extraction.RegionWeights()) == "The headline\nSome words of the article."
+
+
+@pytest.mark.parametrize("start", [
+    "<html><head><title>Title</title><meta charset=utf-8><style>p {color: red}</style><body>", "<head><title>Title</title>\n<link rel=icon>",
+    "<head><title>Title</title></head>", '<body><svg width="10" viewBox="0 0 1 1"/>', "<body><svg><path d='M0'/><text>Label</text></svg>",
+    "<body><svg><path d='M0'>", "<body><select><option>", "<body><svg/><svg><text>Label</text></svg>"])
+def test_text_after_elements_without_end_tag(start):
+    page = f"{start}<p>Some words of the article.</p><svg/><p>And some more words.</p>"
+    assert extraction.main_text(page, extraction.RegionWeights()) == "Some words of the article.\nAnd some more words."
+
+
+def test_many_elements_without_end_tag_are_read_once():
+    page = "<svg><p>word word word</p>" * 50_000
+    assert extraction.main_text(page, extraction.RegionWeights()).count("word") == 150_000
