@@ -3,7 +3,7 @@
 Patterns find assignments to telling names, access key ids and long hex runs.  Other
 long strings are judged by two character Markov models, one of random strings and one of
 ordinary identifiers and words: a string is reported when the first explains it better by
-a wide margin.
+a wide margin, as a whole or in a stretch, so a key joined to a long name or path is found.
 """
 
 from __future__ import annotations
@@ -32,7 +32,12 @@ _MIN_ASSIGNED = 8
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Strings that the models judge.
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_LENGTH = 20
+_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
+#: What names, values and folders are made of within such a string.
+_PART = re.compile(r"[^/=]+")
+#: A random stretch takes in each part that it covers by half, or by this many characters.
+_PART_CHARACTERS = 8
 
 #: Labelled documents read to learn what ordinary strings look like.
 TRAINING_DOCUMENTS = 2000
@@ -84,10 +89,10 @@ class RandomnessModel:
     def fit(random_strings: list[str], ordinary: list[str]) -> RandomnessModel:
         return RandomnessModel(_log_transitions(random_strings) - _log_transitions(ordinary))
 
-    def ratio(self, text: str) -> float:
-        """Mean ratio over the characters of an ASCII string of two or more."""
+    def each(self, text: str) -> np.ndarray:
+        """Ratio of each character of an ASCII string but the first."""
         codes = _CODES[np.frombuffer(text.encode("ascii"), np.uint8)]
-        return float(self.ratios[codes[:-1], codes[1:]].mean())
+        return self.ratios[codes[:-1], codes[1:]]
 
 
 def _log_transitions(samples: list[str], even: float = 0.02, backing: float = 5.0) -> np.ndarray:
@@ -113,13 +118,59 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _is_mixed(text: str) -> bool:
+    return any(c.isdigit() for c in text) and any(c.isalpha() for c in text) and len(set(text)) >= MIN_CHARACTERS
+
+
+def _random_stretches(run: str, model: RandomnessModel) -> list[tuple[int, int]]:
+    """The whole of ``run`` if it looks random, or else the parts of it that do, in order."""
+    if not _is_mixed(run):
+        return []
+    ratios = model.each(run)
+    if ratios.mean() >= MIN_RATIO:
+        return [(0, len(run))]
+    sums = np.concatenate(([0.0], np.cumsum(ratios)))
+    steps = MIN_LENGTH - 1
+    likely = np.flatnonzero(sums[steps:] - sums[:-steps] >= steps * MIN_RATIO)
+    if not len(likely):
+        return []
+    parts = np.array([m.span() for m in _PART.finditer(run)])
+    found: list[tuple[int, int]] = []
+    # Windows that overlap by half are one stretch, which is then cut to where it exceeds the limit most.
+    excess = sums - MIN_RATIO * np.arange(len(sums))
+    for windows in np.split(likely, np.flatnonzero(np.diff(likely) > steps // 2) + 1):
+        own = excess[windows[0]:windows[-1] + steps + 1]
+        last = int(np.argmax(own - np.minimum.accumulate(own)))
+        start, end = int(windows[0] + np.argmin(own[:last + 1])), int(windows[0]) + last + 1
+        near = parts[np.searchsorted(parts[:, 1], start, side="right"):np.searchsorted(parts[:, 0], end)]
+        covered = np.minimum(near[:, 1], end) - np.maximum(near[:, 0], start)
+        near = near[(covered >= _PART_CHARACTERS) | (2 * covered >= near[:, 1] - near[:, 0])]
+        if not len(near):
+            continue
+        start, end = int(near[0, 0]), int(near[-1, 1])
+        while run[end:end + 1] == "=":
+            end += 1
+        if found and start < found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        if end - start >= MIN_LENGTH and _is_mixed(run[start:end]):
+            found.append((start, end))
+    return found
+
+
 def random_spans(text: str, known: list[tuple[int, int, str]], model: RandomnessModel) -> list[tuple[int, int, str]]:
-    """Spans of strings that look random and don't overlap a known span."""
+    """Spans that look random, in what the spans ``known``, sorted by start, leave of the text."""
     found = []
+    k = reached = 0
     for m in _STRING.finditer(text):
-        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and len(set(m[0])) >= MIN_CHARACTERS
-        if mixed and model.ratio(m[0]) >= MIN_RATIO and not any(s < m.end() and m.start() < e for s, e, _ in known):
-            found.append((*m.span(), RANDOM))
+        at = max(m.start(), reached)
+        while at < m.end():
+            while k < len(known) and known[k][1] <= at:
+                k += 1
+            end = min(m.end(), max(at, known[k][0])) if k < len(known) else m.end()
+            if end - at >= MIN_LENGTH:
+                found += [(at + s, at + e, RANDOM) for s, e in _random_stretches(text[at:end], model)]
+            at = end if end == m.end() else known[k][1]
+            reached = max(reached, at)
     return found
 
 
