@@ -51,8 +51,13 @@ class ToxicityModel:
     level: float = 0.0
 
     def passages(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and (first word, last word, score) of each maximal segment."""
-        found, total, best, start, last, end = [], 0.0, 0.0, 0, -1, 0
+        """Number of words, and (first word, last word, score) of each maximal segment.
+
+        A segment joins an earlier one only where that gives more than either has alone.
+        """
+        # First and last word, the sums before and after, and the last earlier segment with a lower sum before it.
+        found: list[tuple[int, int, float, float, int]] = []
+        total, last = 0.0, -1
         tokens = _WORD.findall(text.lower())
         weights = self.weights
         for i, word in enumerate(tokens):
@@ -61,17 +66,21 @@ class ToxicityModel:
             if weight is None or i and word == tokens[i - 1]:
                 continue
             total -= DRIFT * (i - last - 1)
-            if total <= 0:
-                if best:
-                    found.append((start, end, best))
-                total, best, start = 0.0, 0.0, i
+            start, before = i, total
             total += weight
             last = i
-            if total > best:
-                best, end = total, i
-        if best:
-            found.append((start, end, best))
-        return len(tokens), found
+            lower = len(found) - 1
+            while lower >= 0:
+                if found[lower][2] >= before:
+                    lower = found[lower][4]
+                elif found[lower][3] < total:
+                    start, _, before, _, earlier = found[lower]
+                    del found[lower:]
+                    lower = earlier
+                else:
+                    break
+            found.append((start, i, before, total, lower))
+        return len(tokens), [(start, end, after - before) for start, end, before, after, _ in found]
 
     def surprise(self, n_words: int, score: float) -> float:
         """Minus the log of how many segments of this score a clean text holds by chance, within bounds."""
