@@ -125,7 +125,37 @@ def test_passages_with_a_word_added_are_near_matches(spark):
 def test_license_notices_are_found_in_long_texts(spark):
     noise = _texts(7, 2, words=3000)
     rows = [(number, f"{noise[0]}\n{notice}\n{noise[1]}") for number, (_, notice) in enumerate(licenses.TEMPLATES)]
-    rows += [(100, None), (101, ""), (102, noise[0]), (103, "The license of the driver was valid for many years, they said.")]
+    rows += [(1000, None), (1001, ""), (1002, noise[0]), (1003, "The license of the driver was valid for many years, they said.")]
     found = {row["doc_id"]: {m["license"] for m in row["matches"]} for row in licenses.find_licenses(_table(spark, rows)).collect()}
     assert all(name in found[number] for number, (name, _) in enumerate(licenses.TEMPLATES))
-    assert not any(found[number] for number in (100, 101, 102, 103))
+    assert not any(found[number] for number in (1000, 1001, 1002, 1003))
+
+
+def test_versions_and_variants_of_licenses_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    start = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+             "conditions are met:")
+    terms = (f"{start} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+             "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+             "following disclaimer in the documentation and/or other materials provided with the distribution.")
+    names = ("3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+    work = "This work is licensed under"
+    notices = [
+        (f"{work} the GNU General Public License, version 2.", {"GPL-2.0"}), (f"{work} the GNU General Public License, version 3.", {"GPL-3.0"}),
+        (f"{work} the GNU General Public License, version 7.", set()), (f"{work} the GNU Lesser General Public License, version 2.1.", {"LGPL-2.1"}),
+        (header.format("program", "General", 2), {"GPL-2.0-or-later"}), (header.format("program", "General", 3), {"GPL-3.0-or-later"}),
+        (header.format("program", "Affero General", 3), {"AGPL-3.0-or-later"}), (header.format("library", "Lesser General", 2.1), {"LGPL-2.1-or-later"}),
+        (header.format("program", "General", 7), set()),
+        (f"{terms} {end}", {"BSD-2-Clause"}), (f"{terms} {names} {end}", {"BSD-3-Clause"}), (start, {"BSD"}),
+        (f"{terms} {names} {end} {' '.join(_texts(9, 1))} {start}", {"BSD", "BSD-3-Clause"}),
+        (f"{work} a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", {"CC-BY-NC-SA-3.0"}),
+        ("This program is made available under the terms of the Eclipse Public License 2.0", {"EPL-2.0"}),
+        ("Published under the Creative Commons CC0 1.0 Universal Public Domain Dedication", {"CC0-1.0"}),
+        (f"{header.format('program', 'General', 2)} {header.format('program', 'General', 3)}", {"GPL-2.0-or-later", "GPL-3.0-or-later"})]
+    noise = _texts(8, 2, words=300)
+    rows = [(number, f"{noise[0]}\n{notice}\n{noise[1]}") for number, (notice, _) in enumerate(notices)]
+    found = {row["doc_id"]: {m["license"] for m in row["matches"]} for row in licenses.find_licenses(_table(spark, rows)).collect()}
+    assert [found[number] for number in range(len(notices))] == [wanted for _, wanted in notices]
