@@ -42,8 +42,9 @@ def _key(*parts: Column | str) -> Column:
 def find_exponent(sources: DataFrame, limits: MixtureLimits) -> float:
     """Smallest exponent whose mixture keeps both limits, for ``sources`` with ``log_share``.
 
-    ``log_share`` is the log of a source's words over those of the largest source.  Each
-    step cuts the interval into parts and aggregates once for all of them.
+    ``log_share`` is the log of a source's words over those of the largest source; sources
+    without words have none and don't count.  Each step cuts the interval into parts and
+    aggregates once for all of them.
     """
     low, high = 0.0, 1.0
     for _ in range(_STEPS):
@@ -52,7 +53,7 @@ def find_exponent(sources: DataFrame, limits: MixtureLimits) -> float:
         rows = (sources.withColumn("exponent", F.explode(F.array(*map(F.lit, tried))))
                        .groupBy("exponent")
                        .agg(F.sum(mass).alias("total"), F.sum(mass * F.col("exponent") * F.col("log_share")).alias("weighted"),
-                            F.max(-(1 - F.col("exponent")) * F.col("log_share")).alias("log_repeats"), F.count("*").alias("n"))
+                            F.max(-(1 - F.col("exponent")) * F.col("log_share")).alias("log_repeats"), F.count("log_share").alias("n"))
                        .select("exponent", (F.log("total") - F.col("weighted") / F.col("total")
                                             <= F.log("n") * limits.evenness + 1e-9).alias("even"),
                                (F.exp("log_repeats") <= limits.max_repeats + 1e-9).alias("few")).collect())
@@ -68,12 +69,12 @@ def _budgets(documents: DataFrame, limits: MixtureLimits, seed: int) -> DataFram
     """For each source: weight, whole passes, and where the part of one more pass ends."""
     sizes = cut_lineage(documents.groupBy("source").agg(F.sum("n_words").alias("words")))
     largest = sizes.agg(F.max("words")).first()[0]
-    shares = sizes.withColumn("log_share", F.log(F.greatest("words", F.lit(1)) / F.lit(float(max(largest or 1, 1)))))
+    shares = sizes.withColumn("log_share", F.when(F.col("words") > 0, F.log(F.col("words") / F.lit(float(largest or 1)))))
     exponent = find_exponent(shares, limits)
     total = shares.agg(F.sum(F.exp(F.lit(exponent) * F.col("log_share")))).first()[0] or 1.0
-    # The largest source is read once, so every document is read at least once.
-    repeats = F.exp(-(1 - F.lit(exponent)) * F.col("log_share"))
-    plan = shares.select(F.col("source"), (F.exp(F.lit(exponent) * F.col("log_share")) / total).alias("weight"),
+    # The largest source is read once, and one without words too, so every document is read at least once.
+    repeats = F.coalesce(F.exp(-(1 - F.lit(exponent)) * F.col("log_share")), F.lit(1.0))
+    plan = shares.select(F.col("source"), F.coalesce(F.exp(F.lit(exponent) * F.col("log_share")) / total, F.lit(0.0)).alias("weight"),
                          F.floor(repeats + 1e-9).cast("int").alias("passes"),
                          ((repeats - F.floor(repeats + 1e-9)) * F.col("words")).alias("left_words"),
                          F.least(F.lit(MAX_BLOCKS), F.ceil(F.col("words") / BLOCK_WORDS) + 1).cast("int").alias("blocks"))
@@ -120,6 +121,7 @@ def mix_sources(documents: DataFrame, limits: MixtureLimits = MixtureLimits(), s
 
     Every document is read at least once, so nothing is lost.  Rows without a source form one
     of their own; rows that repeat a doc_id are read alike; empty texts cost nothing.
+    A source without any words has no weight, and its documents are read once.
     """
     names = ("n_words", "weight", "copies", "reads")
     documents = documents.drop(*names)

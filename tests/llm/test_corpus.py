@@ -66,6 +66,19 @@ def test_mixture_meets_its_limits(spark):
     assert -sum(w * math.log(w) for w in weights.values()) <= 0.8 * math.log(4) + 1e-6
 
 
+def test_sources_without_words_leave_the_mixture_as_it_is(spark):
+    rows = _mixed_rows()
+    empty = [(9000 + k, text, "silent", 1, "b", 9) for k, text in enumerate([None, "", " "])]
+    limits = mixing.MixtureLimits(max_repeats=12.0, evenness=0.8)
+    plain, found = ({row["doc_id"]: (row["weight"], row["copies"]) for row in mixing.mix_sources(spark.createDataFrame(table, MIXED), limits).collect()}
+                    for table in (rows, rows + empty))
+    assert [found.pop(row[0]) for row in empty] == [(0.0, 1)] * 3
+    assert found.keys() == plain.keys()
+    assert all(math.isclose(found[i][0], plain[i][0]) and found[i][1] == plain[i][1] for i in plain)
+    only = mixing.mix_sources(spark.createDataFrame(empty, MIXED)).collect()
+    assert [(row["weight"], row["copies"]) for row in only] == [(0.0, 1)] * 3
+
+
 def test_mixture_is_the_same_in_every_run(spark):
     documents = spark.createDataFrame(_mixed_rows(), MIXED)
     first, second = ({(row["doc_id"], tuple(row["reads"])) for row in mixing.mix_sources(table).collect()}
