@@ -22,16 +22,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of repeated rows."""
-    groups = near_duplicates.near_duplicates(docs)
-    left = selection.without_ids(docs, groups.where(~F.col("kept")))
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    rows = selection.number_rows(docs)
+    if not rows.groupBy("row_id").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["row_id"])
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    return selection.without_rows(rows, groups.where(~F.col("kept")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return selection.without_ids(docs, found.where("n_hit > 0"))
+    rows = selection.number_rows(docs)
+    found = contamination.contamination(rows.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return selection.without_rows(rows, found.where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

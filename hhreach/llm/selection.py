@@ -1,4 +1,4 @@
-"""Choosing rows for training, and removing rows by id without moving texts where the ids are few."""
+"""Choosing rows for training, and removing rows without moving texts where the removed ones are few."""
 
 from __future__ import annotations
 
@@ -11,12 +11,30 @@ from hhreach.sources.sinks import cut_lineage
 BROADCAST_IDS = 1_000_000
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``documents`` whose doc_id is not in ``ids`` (doc_id); rows without one stay."""
-    ids = cut_lineage(ids.select("doc_id").where("doc_id is not null").distinct())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
+def _small(ids: DataFrame) -> DataFrame:
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def number_rows(documents: DataFrame) -> DataFrame:
+    """Add ``row_id`` to ``documents`` (doc_id, text), which only rows equal in both share.
+
+    It is the doc_id where that belongs to one text.  Other rows get a number made from id
+    and text, above usual ids, so that the order of ids stays as it is.
+    """
+    content = F.xxhash64("doc_id", "text", F.col("doc_id").isNull(), F.col("text").isNull())
+    shared = _small(documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+                             .where("low != high").select(F.col("doc_id").alias("_shared")))
+    own = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    return (documents.join(shared, documents["doc_id"] == shared["_shared"], "left")
+                     .withColumn("row_id", F.when(own, F.col("doc_id").cast("long")).otherwise(F.shiftrightunsigned(content, 2) + F.lit(2**62)))
+                     .drop("_shared"))
+
+
+def without_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Numbered ``documents`` whose row_id is not among the doc_id of ``ids``, without their numbers."""
+    ids = _small(ids.select(F.col("doc_id").alias("_removed")).distinct())
+    return documents.join(ids, documents["row_id"] == ids["_removed"], "left_anti").drop("row_id")
 
 
 def sample_rows(table: DataFrame, key: str, size: int, seed: int = 3) -> DataFrame:

@@ -134,6 +134,20 @@ def test_pipeline_keeps_clean_documents_only(spark, corpus):
     assert sum(row["doc_id"] == 104 for row in found) == 1
 
 
+def test_rows_without_id_and_texts_that_share_one_are_judged_by_themselves(spark, corpus):
+    draw = random.Random(11)
+    clean = [" ".join(draw.choices([f"w{k}" for k in range(300)], k=60)) for _ in range(5)]
+    passage = spark.read.parquet(f"{corpus}/benchmark.parquet").first()["text"]
+    rows = [(None, f"{clean[0]} {passage}"), (1, f"{clean[1]} {passage}"), (1, clean[2]), (2, clean[3]), (3, clean[3]), (3, clean[4]),
+            (None, clean[3]), (None, clean[0]), (None, clean[0]), (None, f"{clean[0]} added")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(row) for row in corpus_pipeline.drop_benchmark_passages(spark, documents, corpus).collect()]
+    assert sorted(left, key=repr) == sorted(rows[2:], key=repr)
+    left = [tuple(row) for row in corpus_pipeline.drop_near_copies(spark, documents.where(~F.col("text").contains(passage)), corpus).collect()]
+    assert len(left) == 4 and {(1, clean[2]), (2, clean[3]), (3, clean[4])} < set(left)
+    assert {text for i, text in left if i is None} < {clean[0], f"{clean[0]} added"}
+
+
 def test_pipeline_of_an_empty_table(spark, corpus, tmp_path):
     folder = tmp_path / "none"
     for name in ("documents", "labels", "benchmark"):
