@@ -305,9 +305,10 @@ def test_lookalike_matches_brute_force(spark, sf0001):
 # Bounds ---------------------------------------------------------------------
 
 def _exact_segments(data_dir: str) -> dict[tuple, int]:
-    report = _frame(data_dir, "exposure_report")
-    return {tuple(None if pd.isna(v) else v for v in r[list(KEYS)]): int(r["unique_hhs"])
-            for _, r in report.iterrows()}
+    columns = ", ".join(KEYS)
+    _, rows = duckdb_rows(data_dir, f"SELECT {columns}, COUNT(*) FROM household_profile "
+                                    f"WHERE luid IN (SELECT luid FROM exposed_households) GROUP BY {columns}")
+    return {row[:-1]: row[-1] for row in rows}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
