@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hhreach.llm import (archives, contamination, extraction, licenses, merkle, mixing, near_duplicates, quality, secrets,
-                         toxicity)
+from hhreach.llm import (archives, contamination, extraction, licenses, merkle, mixing, near_duplicates, quality, rules, search,
+                         secrets, toxicity)
 from hhreach.sources.sinks import scratch_path
 
 #: Probability from which a document is reported as toxic.
@@ -97,3 +97,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document."""
     return licenses.find_licenses(_table(spark, data_dir, "documents")).select(
         "doc_id", F.array_distinct(F.col("matches.license")).alias("licenses"), "matches")
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality signals of every document and whether it passes the rules of its language and source."""
+    return rules.apply_rules(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that rank highest for every benchmark item."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

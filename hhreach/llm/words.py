@@ -32,7 +32,7 @@ _DOWN = _powers(_INVERSE, _BLOCK)
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_BYTE_CODES = _BYTE_CODES[_LOWER]
+_FOLDED_CODES = _BYTE_CODES[_LOWER]
 
 #: Bytes of words that end only at ASCII white space.
 SPACED = np.ones(256, bool)
@@ -72,8 +72,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[rows[0]:rows[-1]], rows - rows[0]
 
 
-def word_hashes(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a column, ASCII letters in lower case.
+def word_hashes(texts: pa.Array, letters: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a column, with ``fold_case`` as if ASCII letters were in lower case.
 
     Returns the hashes in text order and, for each row, the position of its first
     word in them (one more entry closes the last row).
@@ -89,14 +89,14 @@ def word_hashes(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(first)
     ends = np.flatnonzero(last) + 1
     del inside, first, last
-    before, upto = _prefix(data, starts, ends)
+    before, upto = _prefix(data, _FOLDED_CODES if fold_case else _BYTE_CODES, starts, ends)
     hashes = upto - before
     scale = _powers(pow(_INVERSE, _BLOCK, 2**64), len(data) // _BLOCK + 2)
     hashes *= _DOWN[starts % _BLOCK] * scale[starts // _BLOCK]
     return mix(hashes), np.searchsorted(starts, rows)
 
 
-def _prefix(data: np.ndarray, *wanted: np.ndarray) -> list[np.ndarray]:
+def _prefix(data: np.ndarray, codes: np.ndarray, *wanted: np.ndarray) -> list[np.ndarray]:
     """Polynomial hash of ``data`` up to each of the ascending positions in each array."""
     found = [np.empty(len(positions), np.uint64) for positions in wanted]
     done = [0] * len(wanted)
@@ -105,7 +105,7 @@ def _prefix(data: np.ndarray, *wanted: np.ndarray) -> list[np.ndarray]:
     sums = np.zeros(_BLOCK + 1, np.uint64)
     for start in range(0, len(data) + 1, _BLOCK):
         block = data[start:start + _BLOCK]
-        np.cumsum(_BYTE_CODES[block] * _UP[:len(block)], out=sums[1:len(block) + 1])
+        np.cumsum(codes[block] * _UP[:len(block)], out=sums[1:len(block) + 1])
         for k, positions in enumerate(wanted):
             upto = int(np.searchsorted(positions, start + _BLOCK))
             at = positions[done[k]:upto] - start
