@@ -108,9 +108,15 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return F.broadcast(found) if found.count() <= BROADCAST_REVISITS else found
 
 
-def _open(directory: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", directory) if ":" in directory else f"file://{directory}")
+def _qualified(spark: SparkSession, directory: str) -> str:
+    """URI of a folder in the file system that Spark itself would take for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(directory)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder given as a URI."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri)))
 
 
 def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYTES, range_bytes: int = RANGE_BYTES,
@@ -126,6 +132,7 @@ def write_archive(pages: DataFrame, directory: str, shard_bytes: int = SHARD_BYT
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     limits = _range_limits(pages, range_bytes)
+    directory = _qualified(pages.sparkSession, directory)
     records = (pages.withColumn("sha1", F.sha1("html")).join(_revisits(pages, min_revisit_bytes), ["page_id", "sha1"], "left")
                     .select("page_id", "url", "html", "first_id").mapInArrow(lambda batches: _pack(batches, limits), _MEMBER))
 
@@ -199,7 +206,11 @@ def read_archive(spark: SparkSession, directory: str) -> DataFrame:
     Returns page_id, payload_bytes, payload_digest, record_type, refers_to and url.  The
     payload of each response is digested anew; one that doesn't match its header stops the job.
     """
+    directory = _qualified(spark, directory)
     shards = spark.read.schema(_MANIFEST).parquet(f"{directory}/manifest")
+    count, n_bytes = shards.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    # Stated, as adaptive execution would merge the few bytes of file names into one task.
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, n_bytes // SHARD_BYTES)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(directory)
@@ -220,7 +231,7 @@ def read_archive(spark: SparkSession, directory: str) -> DataFrame:
                             rows = []
                 yield _rows(rows)
 
-    return shards.select("file").repartition(F.col("file")).mapInArrow(read, _RECORD)
+    return shards.select("file").repartition(tasks, "file").mapInArrow(read, _RECORD)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

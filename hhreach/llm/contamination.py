@@ -1,9 +1,9 @@
 """Passages of a benchmark inside training documents, found by a positional inverted index.
 
-The index holds, for every term that the benchmark uses, the places of its postings in
-the documents.  It is split into segments of a few megabytes of text, so building it
-moves no data between machines.  A phrase is found by intersecting the posting lists of
-its terms, shifted by the terms' offsets, from the rarest term to the most common one.
+The index holds the places of every term of the documents, so one index serves any number of
+benchmarks.  It is split into segments of a few megabytes of text, so building it moves no
+data between machines.  A phrase is found by intersecting the posting lists of its terms,
+shifted by the terms' offsets, from the segment's rarest term to its most common one.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ WINDOW_WORDS = 10
 SLACK_WORDS = 3
 #: Benchmark words handled in one go; a larger benchmark takes several passes.
 BLOCK_WORDS = 500_000
+#: Possible matches looked at together, which bounds the memory of a search.
+MATCHES_AT_ONCE = 1 << 20
 
 _SEGMENT = ("doc_ids array<long>, text_keys array<long>, n_words array<long>, "
-            "n_postings long, postings binary")
+            "terms binary, n_postings long, postings binary")
 _FOUND = "doc_id long, text_key long, places array<long>, items array<string>, near_items array<string>"
 
 
@@ -36,38 +38,42 @@ _FOUND = "doc_id long, text_key long, places array<long>, items array<string>, n
 class Phrases:
     """Windows of benchmark items over a sorted vocabulary of word hashes.
 
-    ``terms`` and ``offsets`` have a row for each window, rarest term first; shorter
-    windows repeat their first term.
+    ``terms`` and ``offsets`` have a row for each different window; shorter windows repeat
+    their first term.  ``items`` names the items that hold it.
     """
 
     vocabulary: np.ndarray
     terms: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
-    items: list[str | None]
+    items: list[set[str]]
 
     @staticmethod
     def of(item_ids: list[str | None], texts: list[str | None], size: int) -> Phrases:
         hashes, rows = words.word_hashes(pa.array(texts, pa.string()), words.ALPHANUMERIC)
         vocabulary, ids = np.unique(hashes, return_inverse=True)
-        terms, lengths, items = [], [], []
+        found: dict[tuple[int, bytes], set[str]] = {}
         for i, item in enumerate(item_ids):
             own = ids[rows[i]:rows[i + 1]]
             length = min(size, len(own))
             for start in range(len(own) - length + 1 if length else 0):
                 window = own[start:start + length]
-                terms.append(np.append(window, np.full(size - length, window[0])))
-                lengths.append(length)
-                items.append(item)
+                holders = found.setdefault((length, np.append(window, np.full(size - length, window[0])).tobytes()), set())
+                if item is not None:
+                    holders.add(item)
+        lengths = np.array([length for length, _ in found], np.int64)
+        terms = np.frombuffer(b"".join(window for _, window in found), np.int64).reshape(-1, size)
         offsets = np.tile(np.arange(size), (len(terms), 1))
-        lengths = np.array(lengths, np.int64)
         offsets[offsets >= lengths[:, None]] = 0
-        return Phrases(vocabulary, np.array(terms, np.int64).reshape(-1, size), offsets, lengths, items)
+        return Phrases(vocabulary, terms, offsets, lengths, list(found.values()))
 
     def rarest_first(self, counts: np.ndarray) -> Phrases:
-        order = np.argsort(counts[self.terms], axis=1, kind="stable")
-        return Phrases(self.vocabulary, np.take_along_axis(self.terms, order, 1),
-                       np.take_along_axis(self.offsets, order, 1), self.lengths, self.items)
+        """Those windows whose terms all occur, with the terms that occur least first."""
+        held = np.flatnonzero((counts[self.terms] > 0).all(axis=1))
+        terms, offsets = self.terms[held], self.offsets[held]
+        order = np.argsort(counts[terms], axis=1, kind="stable")
+        return Phrases(self.vocabulary, np.take_along_axis(terms, order, 1), np.take_along_axis(offsets, order, 1),
+                       self.lengths[held], [self.items[k] for k in held])
 
 
 def _doc_starts(n_words: np.ndarray, gap: int) -> np.ndarray:
@@ -75,8 +81,8 @@ def _doc_starts(n_words: np.ndarray, gap: int) -> np.ndarray:
     return gap + np.concatenate([[0], np.cumsum(n_words + gap)])
 
 
-def build_index(documents: DataFrame, vocabulary: np.ndarray, gap: int) -> DataFrame:
-    """Index segments of ``documents`` (doc_id, text_key, text) for the words in ``vocabulary``."""
+def build_index(documents: DataFrame, gap: int) -> DataFrame:
+    """Index segments of ``documents`` (doc_id, text_key, text)."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -84,17 +90,13 @@ def build_index(documents: DataFrame, vocabulary: np.ndarray, gap: int) -> DataF
                 hashes, rows = words.word_hashes(batch.column("text"), words.ALPHANUMERIC)
                 n_words = np.diff(rows)
                 starts = _doc_starts(n_words, gap)
-                known = np.zeros(len(hashes), bool)
-                if len(vocabulary):
-                    terms = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                    known = vocabulary[terms] == hashes
-                at = np.flatnonzero(known)
-                doc = np.searchsorted(rows, at, side="right") - 1
-                postings = np.sort(terms[at] * starts[-1] + at - rows[doc] + starts[doc]) if len(at) else at
+                vocabulary, terms = np.unique(hashes, return_inverse=True)
+                places = np.arange(len(hashes)) + np.repeat(starts[:-1] - rows[:-1], n_words)
+                postings = np.sort(terms * starts[-1] + places)
                 packed = pa.compress(np.diff(postings, prepend=0), codec="zstd", asbytes=True)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_ids": [batch.column("doc_id")], "text_keys": [batch.column("text_key")],
-                    "n_words": [n_words], "n_postings": [len(postings)], "postings": [packed],
+                    "doc_ids": [batch.column("doc_id")], "text_keys": [batch.column("text_key")], "n_words": [n_words],
+                    "terms": [vocabulary.tobytes()], "n_postings": [len(postings)], "postings": [packed],
                 }, schema=_segment_schema())
 
     return documents.select("doc_id", "text_key", "text").mapInArrow(index, _SEGMENT)
@@ -103,50 +105,42 @@ def build_index(documents: DataFrame, vocabulary: np.ndarray, gap: int) -> DataF
 def _segment_schema() -> pa.Schema:
     longs = pa.list_(pa.int64())
     return pa.schema([("doc_ids", longs), ("text_keys", longs), ("n_words", longs),
-                      ("n_postings", pa.int64()), ("postings", pa.binary())])
+                      ("terms", pa.binary()), ("n_postings", pa.int64()), ("postings", pa.binary())])
 
 
-def _postings(segment: dict) -> np.ndarray:
-    """Sorted postings of a segment: term * width + place, where width is the segment's length."""
+def _postings(segment: dict, vocabulary: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted postings of the terms in ``vocabulary``, as term * width + place, and how many each has."""
     raw = pa.decompress(segment["postings"], decompressed_size=8 * segment["n_postings"], codec="zstd", asbytes=True)
-    return np.cumsum(np.frombuffer(raw, np.int64))
+    postings, terms = np.cumsum(np.frombuffer(raw, np.int64)), np.frombuffer(segment["terms"], np.uint64)
+    at = np.searchsorted(terms, vocabulary)
+    known = np.append(terms, np.uint64(0))[at] == vocabulary
+    known &= at < len(terms)
+    first, last = np.searchsorted(postings, np.stack([at, at + 1]) * width)
+    counts = np.where(known, last - first, 0)
+    taken = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    return postings[taken] + np.repeat((np.arange(len(vocabulary)) - at) * width, counts), counts
 
 
-def _term_counts(index: DataFrame, terms: int, gap: int) -> np.ndarray:
-    """How often each benchmark term occurs in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(terms, np.int64)
-        for batch in batches:
-            for segment in batch.to_pylist():
-                width = _doc_starts(np.array(segment["n_words"]), gap)[-1]
-                total += np.bincount(_postings(segment) // width, minlength=terms)
-        yield pa.RecordBatch.from_pydict({"term": np.flatnonzero(total), "n": total[total > 0]})
-
-    out = np.zeros(terms, np.int64)
-    for row in index.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        out[row["term"]] = row["n"]
-    return out
-
-
-def _intersect(postings: np.ndarray, width: int, phrases: Phrases, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that occur, and the places where they start.
+def _intersect(postings: np.ndarray, width: int, phrases: Phrases, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows that occur, and the places where they start, in bounded pieces.
 
     With a slack, every term may be that many words off its place.
     """
-    order = np.argsort(phrases.terms[:, 0], kind="stable")
-    rarest = phrases.terms[order, 0]
-    lists = np.searchsorted(postings, np.stack([rarest, rarest + 1]) * width)
-    sizes = lists[1] - lists[0]
-    window = np.repeat(order, sizes)
-    at = np.arange(len(window)) + np.repeat(lists[0] - np.cumsum(sizes) + sizes, sizes)
-    start = postings[at] % width - phrases.offsets[window, 0]
-    for k in range(1, phrases.terms.shape[1]):
-        wanted = phrases.terms[window, k] * width + start + phrases.offsets[window, k]
-        following = np.searchsorted(postings, wanted - slack)
-        held = np.append(postings, np.iinfo(np.int64).max)[following] <= wanted + slack
-        window, start = window[held], start[held]
-    return window, start
+    if not len(phrases.terms):
+        return
+    first, last = np.searchsorted(postings, np.stack([phrases.terms[:, 0], phrases.terms[:, 0] + 1]) * width)
+    ends = np.cumsum(last - first)
+    for piece in range(0, int(ends[-1]), MATCHES_AT_ONCE):
+        number = np.arange(piece, min(piece + MATCHES_AT_ONCE, ends[-1]))
+        window = np.searchsorted(ends, number, side="right")
+        start = postings[number - ends[window] + last[window]] % width - phrases.offsets[window, 0]
+        for k in range(1, phrases.terms.shape[1]):
+            wanted = phrases.terms[window, k] * width + start + phrases.offsets[window, k]
+            following = np.searchsorted(postings, wanted - slack)
+            held = np.append(postings, np.iinfo(np.int64).max)[following] <= wanted + slack
+            window, start = window[held], start[held]
+        if len(window):
+            yield window, start
 
 
 def search(index: DataFrame, phrases: Phrases, gap: int, slack: int) -> DataFrame:
@@ -155,22 +149,27 @@ def search(index: DataFrame, phrases: Phrases, gap: int, slack: int) -> DataFram
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment in batch.to_pylist():
-                starts = _doc_starts(np.array(segment["n_words"]), gap)
-                postings = _postings(segment)
-                found: dict[int, tuple[set, set, set]] = {}
-                for near in (False, True):
-                    window, start = _intersect(postings, starts[-1], phrases, slack if near else 0)
-                    doc = np.searchsorted(starts, start + slack * near, side="right") - 1
-                    for w, s, d in zip(window.tolist(), (start - starts[doc]).tolist(), doc.tolist()):
-                        places, items, near_items = found.setdefault(d, (set(), set(), set()))
+                starts = _doc_starts(np.array(segment["n_words"], np.int64), gap)
+                postings, counts = _postings(segment, phrases.vocabulary, starts[-1])
+                own = phrases.rarest_first(counts)
+                # Words of the segment where a passage starts, less those where one ends.
+                change = np.zeros(starts[-1] + 1, np.int64)
+                items: dict[int, set[str]] = {}
+                near_items: dict[int, set[str]] = {}
+                for near, named in ((False, items), (True, near_items)):
+                    for window, start in _intersect(postings, starts[-1], own, slack * near):
                         if not near:
-                            places.update(range(s, s + int(phrases.lengths[w])))
-                        if phrases.items[w] is not None:
-                            (near_items if near else items).add(phrases.items[w])
+                            np.add.at(change, start, 1)
+                            np.add.at(change, start + own.lengths[window], -1)
+                        doc = np.searchsorted(starts, start + slack * near, side="right") - 1
+                        for d, w in np.unique(np.stack([doc, window]), axis=1).T.tolist():
+                            named.setdefault(d, set()).update(own.items[w])
+                hit = np.flatnonzero(np.cumsum(change))
                 yield pa.RecordBatch.from_pylist(
                     [{"doc_id": segment["doc_ids"][d], "text_key": segment["text_keys"][d],
-                      "places": sorted(places), "items": sorted(items), "near_items": sorted(near_items)}
-                     for d, (places, items, near_items) in found.items()],
+                      "places": hit[np.searchsorted(hit, starts[d]):np.searchsorted(hit, starts[d + 1])] - starts[d],
+                      "items": sorted(items.get(d, ())), "near_items": sorted(near_items.get(d, ()))}
+                     for d in sorted(items.keys() | near_items.keys())],
                     schema=pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()),
                                       ("places", pa.list_(pa.int64())), ("items", pa.list_(pa.string())),
                                       ("near_items", pa.list_(pa.string()))]))
@@ -200,16 +199,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / 5 / block_words))
-    found, rows = None, None
+    index = cut_lineage(build_index(documents, gap))
+    found = None
     for k in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         phrases = Phrases.of([x["item_id"] for x in own], [x["text"] for x in own], window_words)
-        index = cut_lineage(build_index(documents, phrases.vocabulary, gap))
-        phrases = phrases.rarest_first(_term_counts(index, len(phrases.vocabulary), gap))
         hits = search(index, phrases, gap, slack_words)
         found = hits if found is None else found.unionByName(hits)
-        rows = rows or index.select(F.explode(F.arrays_zip("doc_ids", "text_keys", "n_words")).alias("x")).select(
-            F.col("x.doc_ids").alias("doc_id"), F.col("x.text_keys").alias("text_key"), "x.n_words")
+    rows = index.select(F.explode(F.arrays_zip("doc_ids", "text_keys", "n_words")).alias("x")).select(
+        F.col("x.doc_ids").alias("doc_id"), F.col("x.text_keys").alias("text_key"), "x.n_words")
     merged = cut_lineage(found).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         *(F.array_sort(F.array_distinct(F.flatten(F.collect_set(x)))).alias(x) for x in ("places", "items", "near_items")))
     none = F.array().cast("array<string>")

@@ -1,9 +1,11 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
-A page is read as one sequence of words and tags.  Words that stand in ordinary markup
-score above zero and tags below, except for tags that labelled pages use mainly inside
-articles.  Menus, notices and other furniture score nothing, as they are left out of the
-text wherever they stand.  One linear scan finds the contiguous stretch with the highest sum.
+A page is read as one sequence of words and tags.  Words score above zero and tags below,
+except for tags that labelled pages use mainly inside articles.  Where a page marks its
+article, words beside it score below zero; where it doesn't, words of links do, as menus and
+lists of other stories consist of them.  Menus, notices and other furniture that is marked as
+such scores nothing, as it is left out of the text wherever it stands.  One linear scan finds
+the contiguous stretch with the highest sum.
 """
 
 from __future__ import annotations
@@ -24,14 +26,20 @@ from hhreach.llm.selection import sample_rows
 
 #: Labelled pages that the weights are learned from, at most.
 TRAINING_PAGES = 500
-#: Longer pages are extracted like all others but not learned from.
+#: Characters of a page that is learned from, at most, as the sample passes through the driver.
 TRAINING_CHARS = 200_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|title|svg|iframe|object)\b[^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>"
+    r"|<(/?)([a-z][a-z0-9:-]*)"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+#: Attributes and end of a tag.  A quoted value may hold anything, but something must separate it from what follows.
+_ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>]))*+>""")
+#: After this many tags with broken quotes, a page's tags are read up to the next ">" whatever the quotes say.
+_BROKEN_TAGS = 20
+#: What starts here is no text, but a tag or comment.
+_TAG_START = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 #: End tags of skipped elements.  Without one, browsers take the rest of the page for the
 #: content of these elements, but read on after the start tag of the others.
 _END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
@@ -80,13 +88,17 @@ class RegionWeights:
 
 @dataclass(frozen=True)
 class Piece:
-    """A run of text or a tag: its text or tag name, and where it stands."""
+    """A run of text or a tag: its text or tag name, and where it stands.
+
+    ``main`` tells whether it stands in the page's main element, or is None on pages without one.
+    """
 
     text: str
     is_tag: bool
     block: int
     furniture: bool
-    main: bool
+    main: bool | None
+    link: bool
 
 
 def _role_marks(attributes: str, in_main: bool) -> frozenset[str]:
@@ -112,34 +124,43 @@ class _Element:
     chars: int = 0
 
 
-def _furniture(elements: list[_Element]) -> list[bool]:
-    """Whether each element is furniture or stands in some; parents come before their children.
+def _regions(elements: list[_Element]) -> tuple[list[bool], list[bool | None]]:
+    """For each element, whether it is or stands in furniture, and in the main element, if there is one.
 
-    Roles never mark a main element, the longest article that is no comment, or what holds
-    them.  Other articles can be furniture, as comments and teasers are often marked up so.
+    The main element is the longest article that is no comment, or a ``main`` with more than
+    twice its text.  Roles never mark it, a ``main``, or what holds them.  Other articles can
+    be furniture, as comments and teasers are often marked up so.
     """
     for element in reversed(elements[1:]):
         elements[element.parent].chars += element.chars
-    articles = [i for i, element in enumerate(elements) if element.name == "article" and _COMMENTS.isdisjoint(element.by_role)]
-    kept = {i for i, element in enumerate(elements) if element.name == "main"}
-    kept.update(sorted(articles, key=lambda i: -elements[i].chars)[:1])
+    longest = lambda found: max(found, key=lambda i: (elements[i].chars, -i), default=None)
+    article = longest([i for i, element in enumerate(elements) if element.name == "article" and _COMMENTS.isdisjoint(element.by_role)])
+    mains = [i for i, element in enumerate(elements) if element.name == "main"]
+    target = longest(mains)
+    if target is None or article is not None and elements[target].chars <= 2 * elements[article].chars:
+        target = article
+    kept = {*mains, *([] if article is None else [article])}
     for i in range(len(elements) - 1, 0, -1):
         if i in kept:
             kept.add(elements[i].parent)
-    found = [False]
+    furniture, main = [False], [None if target is None else False]
     for i, element in enumerate(elements[1:], 1):
-        found.append(found[element.parent] or element.by_tag or bool(element.by_role) and i not in kept)
-    return found
+        furniture.append(furniture[element.parent] or element.by_tag or bool(element.by_role) and i not in kept)
+        main.append(i == target or main[element.parent] if target is not None else None)
+    return furniture, main
 
 
 def read_pieces(page: str) -> list[Piece]:
     """Text runs and tags of a page in order; scripts, styles, head and comments are skipped."""
-    # Text or tag name, whether it is a tag, block, innermost element, and whether it stands in an article.
+    # As in browsers, a tag or comment that nothing closes takes the rest of the page.
+    if rest := _TAG_START.search(page, page.rfind(">") + 1):
+        page = page[:rest.start()]
+    # Text or tag name, whether it is a tag, block, innermost element, and whether it stands in a link.
     read: list[tuple[str, bool, int, int, bool]] = []
     elements = [_Element("", 0)]
     open_tags = [0]
-    main = block = at = 0
-    in_head = False
+    main = block = at = broken = 0
+    in_head = in_link = False
     unclosed: set[str] = set()
 
     def close(upto: int) -> None:
@@ -149,7 +170,7 @@ def read_pieces(page: str) -> list[Piece]:
 
     def add_text(end: int) -> None:
         if end > at:
-            read.append((page[at:end], False, block, open_tags[-1], main > 0))
+            read.append((page[at:end], False, block, open_tags[-1], in_link))
             elements[open_tags[-1]].chars += end - at
 
     while m := _MARKUP.search(page, at):
@@ -169,6 +190,12 @@ def read_pieces(page: str) -> list[Piece]:
         if not m[3]:
             continue
         name = m[3].lower()
+        tag = _ATTRIBUTES.match(page, at) if broken < _BROKEN_TAGS else None
+        broken += tag is None
+        attributes = page[at:tag.end() if tag else page.index(">", at) + 1]
+        at += len(attributes)
+        if name == "a":
+            in_link = not m[2]
         if name == "head":
             in_head = not m[2]
             continue
@@ -190,14 +217,14 @@ def read_pieces(page: str) -> list[Piece]:
                 owner = open_tags[-1]
             if name not in _EMPTY and name not in _INLINE:
                 elements.append(_Element(name, owner, name in _FURNITURE_TAGS and not (name == "header" and main),
-                                         _role_marks(m[4], main > 0) if m[4] and name not in ("body", "html") else frozenset()))
+                                         _role_marks(attributes, main > 0) if name not in ("body", "html") else frozenset()))
                 owner = len(elements) - 1
                 open_tags.append(owner)
                 main += name in _MAIN
-        read.append((name, True, block, owner, main > 0))
+        read.append((name, True, block, owner, in_link))
     add_text(len(page))
-    furniture = _furniture(elements)
-    return [Piece(text, is_tag, in_block, furniture[element], in_main) for text, is_tag, in_block, element, in_main in read]
+    furniture, main_parts = _regions(elements)
+    return [Piece(text, is_tag, in_block, furniture[element], main_parts[element], link) for text, is_tag, in_block, element, link in read]
 
 
 def fit_weights(pages: list[str]) -> RegionWeights:
@@ -231,22 +258,33 @@ def fit_weights(pages: list[str]) -> RegionWeights:
     return RegionWeights(word, tags)
 
 
-def main_text(page: str, weights: RegionWeights) -> str:
-    """Blocks of the best stretch of a page, one to a line."""
-    pieces = read_pieces(page)
+def score(piece: Piece, weights: RegionWeights) -> float:
+    """What a piece adds to a stretch that holds it."""
+    if piece.furniture:
+        return 0.0
+    if piece.is_tag:
+        return 0.0 if piece.text in _INLINE else weights.tags.get(piece.text, weights.other_tag)
+    beside = piece.link if piece.main is None else not piece.main
+    return len(piece.text.split()) * (-weights.word if beside else weights.word)
+
+
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the stretch with the highest sum, or (0, 0) if none is above zero."""
     total = best = 0.0
-    start, region = 0, (0, 0)
-    for i, piece in enumerate(pieces):
-        if piece.furniture:
-            continue
-        if piece.is_tag:
-            total += 0.0 if piece.text in _INLINE else weights.tags.get(piece.text, weights.other_tag)
-        else:
-            total += len(piece.text.split()) * weights.word
+    start, found = 0, (0, 0)
+    for i, value in enumerate(scores):
+        total += value
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
-            best, region = total, (start, i + 1)
+            best, found = total, (start, i + 1)
+    return found
+
+
+def main_text(page: str, weights: RegionWeights) -> str:
+    """Blocks of the best stretch of a page, one to a line."""
+    pieces = read_pieces(page)
+    region = best_stretch([score(piece, weights) for piece in pieces])
     blocks: list[tuple[int, list[str]]] = []
     for piece in pieces[slice(*region)]:
         if piece.furniture:
@@ -258,9 +296,9 @@ def main_text(page: str, weights: RegionWeights) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> RegionWeights:
-    """:func:`fit_weights` on about ``max_pages`` of ``pages`` (page_id, html), chosen by page_id."""
-    labelled = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike("(?i)<(article|main)[ >]"))
+def learn_weights(pages: DataFrame, max_pages: int = TRAINING_PAGES, max_chars: int = TRAINING_CHARS) -> RegionWeights:
+    """:func:`fit_weights` on about ``max_pages`` of ``pages`` (page_id, html) of up to ``max_chars``, chosen by page_id."""
+    labelled = pages.where((F.length("html") <= max_chars) & F.col("html").rlike("(?i)<(article|main)[ >]"))
     return fit_weights([row["html"] for row in sample_rows(labelled, "page_id", max_pages).select("html").collect()])
 
 

@@ -17,24 +17,26 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def number_rows(documents: DataFrame) -> DataFrame:
-    """Add ``row_id`` to ``documents`` (doc_id, text), which only rows equal in both share.
+    """Rows of ``documents`` (doc_id, text) as ``row``, with a ``row_id`` that only rows equal in both share.
 
     It is the doc_id where that belongs to one text.  Other rows get a number made from id
-    and text, above usual ids, so that the order of ids stays as it is.
+    and text, above usual ids, so that the order of ids stays as it is.  Rows travel whole,
+    so columns of any name stay as they are.
     """
     content = F.xxhash64("doc_id", "text", F.col("doc_id").isNull(), F.col("text").isNull())
     shared = _small(documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(content).alias("low"), F.max(content).alias("high"))
-                             .where("low != high").select(F.col("doc_id").alias("_shared")))
-    own = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
-    return (documents.join(shared, documents["doc_id"] == shared["_shared"], "left")
-                     .withColumn("row_id", F.when(own, F.col("doc_id").cast("long")).otherwise(F.shiftrightunsigned(content, 2) + F.lit(2**62)))
-                     .drop("_shared"))
-
-
-def without_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Numbered ``documents`` whose row_id is not among the doc_id of ``ids``, without their numbers."""
-    ids = _small(ids.select(F.col("doc_id").alias("_removed")).distinct())
-    return documents.join(ids, documents["row_id"] == ids["_removed"], "left_anti").drop("row_id")
+                             .where("low != high").select(F.col("doc_id").alias("shared")))
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), content.alias("content"))
+    own = F.col("row.doc_id").isNotNull() & F.col("shared").isNull()
+    return (rows.join(shared, rows["row.doc_id"] == shared["shared"], "left")
+                .select("row", F.when(own, F.col("row.doc_id").cast("long"))
+                                .otherwise(F.shiftrightunsigned("content", 2) + F.lit(2**62)).alias("row_id")))
+
+
+def without_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents of numbered ``rows`` whose row_id is not among the doc_id of ``ids``."""
+    ids = _small(ids.select(F.col("doc_id").alias("removed")).distinct())
+    return rows.join(ids, rows["row_id"] == ids["removed"], "left_anti").select("row.*")
 
 
 def sample_rows(table: DataFrame, key: str, size: int, seed: int = 3) -> DataFrame:

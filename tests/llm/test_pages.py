@@ -6,6 +6,8 @@ import base64
 import gzip
 import hashlib
 import os
+import random
+import time
 
 import pytest
 
@@ -128,3 +130,42 @@ def test_text_after_elements_without_end_tag(start):
 def test_many_elements_without_end_tag_are_read_once():
     page = "<svg><p>word word word</p>" * 50_000
     assert extraction.main_text(page, extraction.RegionWeights()).count("word") == 150_000
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("name", ["topnav", "legal", "trending", "reader-replies"])
+def test_text_beside_a_marked_article_is_left_out(tag, name):
+    """No list of names decides this: the article's words outweigh those beside it."""
+    beside = f'<{tag} class="{name}"><p>Some words that stand beside the article, and many more of them.</p></{tag}>'
+    page = f"<body>{beside}<article><h1>The headline</h1><p>Some words of the article.</p></article>{beside * 3}</body>"
+    for weights in (extraction.RegionWeights(), extraction.fit_weights([ARTICLE])):
+        assert extraction.main_text(page, weights) == "The headline\nSome words of the article."
+
+
+def test_lists_of_links_beside_unmarked_text_are_left_out():
+    links = "<ul>" + '<li><a href="/x">Another story that readers liked</a></li>' * 8 + "</ul>"
+    page = f'<div>{links}</div><div><p>Some words of the text, with <a href="/y">a link</a> in them.</p><p>And some more words.</p></div>{links}'
+    assert extraction.main_text(page, extraction.RegionWeights()) == "Some words of the text, with a link in them.\nAnd some more words."
+
+
+@pytest.mark.parametrize("page", [
+    '<p class="a>Some words', '<p class="a>Some words</p>', '<p class="a>Some words</p><p class="b"></p>', "<p title='it's'>Some words</p>",
+    '<p data-html="<b>no</b> text">Some words</p>', '<p title="1 > 0">Some words</p>', '<p>Some words</p><p class="cut off', "<p>Some words</p><!-- cut off"])
+def test_broken_tags_leave_no_markup(page):
+    assert extraction.main_text(page, extraction.RegionWeights()) == "Some words"
+
+
+@pytest.mark.parametrize("part", ["a <b ", '<b " > ', "<p class='x\" >a ", "<!-- ", "<script ", '<a b="'])
+def test_broken_pages_take_linear_time(part):
+    start = time.perf_counter()
+    extraction.main_text(part * (1_000_000 // len(part)), extraction.RegionWeights())
+    assert time.perf_counter() - start < 10
+
+
+def test_best_stretch_equals_search_over_all_stretches():
+    draw = random.Random(6)
+    for _ in range(300):
+        scores = [draw.choice([-3.0, -1.0, 0.0, 1.0, 2.0, 5.0]) for _ in range(draw.randint(0, 30))]
+        start, end = extraction.best_stretch(scores)
+        best = max((sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)), default=0.0)
+        assert sum(scores[start:end]) == max(best, 0.0)
