@@ -41,7 +41,7 @@ _PART_CHARACTERS = 8
 
 #: Labelled documents read to learn what ordinary strings look like.
 TRAINING_DOCUMENTS = 2000
-#: Longer texts are scanned like all others but not learned from, so the sample stays small.
+#: Characters of a text that is learned from, at most, as the sample passes through the driver.
 TRAINING_CHARS = 20_000
 #: Log-likelihood ratio, in nats for each character, from which a string counts as random.
 MIN_RATIO = 1.2
@@ -174,13 +174,13 @@ def random_spans(text: str, known: list[tuple[int, int, str]], model: Randomness
     return found
 
 
-def fit_model(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> RandomnessModel:
+def fit_model(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_chars: int = TRAINING_CHARS) -> RandomnessModel:
     """Learn ordinary strings from about ``max_documents`` texts, chosen by doc_id.
 
     The patterns label the sample: what they match is a secret, other strings are
     ordinary.  Random strings come from :func:`random_samples` and the labelled secrets.
     """
-    sample = sample_rows(documents.where(F.length("text") <= TRAINING_CHARS), "doc_id", max_documents).select("text").collect()
+    sample = sample_rows(documents.where(F.length("text") <= max_chars), "doc_id", max_documents).select("text").collect()
     secret, ordinary = random_samples(), []
     for row in sample:
         spans = pattern_spans(row["text"])

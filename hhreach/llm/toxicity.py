@@ -1,9 +1,8 @@
 """Toxic passages as maximum-scoring segments of word weights.
 
-Words are cut to their first letters, so that inflected and compound forms share a
-weight.  The weight of a stem is its log-odds between toxic and clean labelled texts
-under a Dirichlet prior; other words pull a segment down a little.  One scan over a text
-finds every segment that cannot be improved.  Extreme-value statistics then say how far
+The weight of a word is its log-odds between toxic and clean labelled texts under a
+Dirichlet prior, less what may be chance; every word also pulls a segment down a little.
+One scan over a text finds every segment that cannot be improved.  Extreme-value statistics then say how far
 the best segment exceeds what a clean text of that length reaches by chance, and a
 logistic curve turns this into the probability of the label.
 """
@@ -26,16 +25,13 @@ from hhreach.sources.sinks import cut_lineage
 
 #: Labelled texts that the weights and the curve are learned from, at most.
 TRAINING_DOCUMENTS = 20_000
-#: Stems that carry a weight, at most; the surest ones stay.
-LEXICON_STEMS = 20_000
-STEM_LETTERS = 5
-#: Occurrences of a stem in one text that count, so one repetitive text teaches little.
+#: Occurrences of a word in one text that count, so one repetitive text teaches little.
 COUNTED_REPEATS = 5
-#: A stem needs this many toxic texts, this log-odds and this many standard errors.
-MIN_TEXTS, MIN_LOG_ODDS, MIN_ERRORS = 5, 1.5, 3.5
-#: Weight of the prior, in words, shared out by each stem's overall frequency.
+#: Standard errors by which log-odds move towards zero, as rare words differ by chance.
+CHANCE_ERRORS = 1.5
+#: Weight of the prior, in words, shared out by each word's overall frequency.
 PRIOR_WORDS = 500.0
-#: Cost of each word without a weight inside a segment.
+#: Cost of each word inside a segment, whatever its log-odds.
 DRIFT = 0.1
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -43,7 +39,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stem weights, the scale of chance scores, and the curve from surprise to probability."""
+    """Word weights, the scale of chance scores, and the curve from surprise to probability."""
 
     weights: dict[str, float]
     scale: float
@@ -61,14 +57,16 @@ class ToxicityModel:
         tokens = _WORD.findall(text.lower())
         weights = self.weights
         for i, word in enumerate(tokens):
-            weight = weights.get(word[:STEM_LETTERS])
-            # A word said again at once adds nothing, or one rare stem repeated at length would look toxic.
+            weight = weights.get(word)
+            # A word said again at once adds nothing, or one rare word repeated at length would look toxic.
             if weight is None or i and word == tokens[i - 1]:
                 continue
             total -= DRIFT * (i - last - 1)
             start, before = i, total
             total += weight
             last = i
+            if weight <= 0:
+                continue
             lower = len(found) - 1
             while lower >= 0:
                 if found[lower][2] >= before:
@@ -91,18 +89,15 @@ class ToxicityModel:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: tuple[Counter, Counter, Counter] = Counter(), Counter(), Counter()
+    counts: tuple[Counter, Counter] = Counter(), Counter()
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            own = Counter(word[:STEM_LETTERS] for word in _WORD.findall(text.lower()))
-            counts[int(bool(toxic))].update({stem: min(n, COUNTED_REPEATS) for stem, n in own.items()})
-            if toxic:
-                counts[2].update(list(own))
-    stems = sorted(counts[0].keys() | counts[1].keys())
+            own = Counter(_WORD.findall(text.lower()))
+            counts[int(bool(toxic))].update({word: min(n, COUNTED_REPEATS) for word, n in own.items()})
+    found = sorted(counts[0].keys() | counts[1].keys())
     yield pa.RecordBatch.from_pydict(
-        {"stem": pa.array(stems, pa.string()),
-         **{name: pa.array([held[stem] for stem in stems], pa.int64())
-            for name, held in zip(("clean", "toxic", "texts"), counts)}})
+        {"word": pa.array(found, pa.string()),
+         **{name: pa.array([held[word] for word in found], pa.int64()) for name, held in zip(("clean", "toxic"), counts)}})
 
 
 def _chance_scale(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -139,22 +134,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = T
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     sample = cut_lineage(documents.where("text is not null").select("doc_id", "text")
                                   .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    stems = cut_lineage(sample.mapInArrow(_count_batches, "stem string, clean long, toxic long, texts long")
-                              .groupBy("stem").agg(*(F.sum(x).alias(x) for x in ("clean", "toxic", "texts"))))
-    clean_words, toxic_words, kinds = stems.agg(F.sum("clean"), F.sum("toxic"), F.count("*")).first()
+    counted = cut_lineage(sample.distinct().mapInArrow(_count_batches, "word string, clean long, toxic long")
+                                .groupBy("word").agg(*(F.sum(x).alias(x) for x in ("clean", "toxic"))))
+    clean_words, toxic_words, kinds = counted.agg(F.sum("clean"), F.sum("toxic"), F.count("*")).first()
     if not clean_words or not toxic_words:
         return ToxicityModel({}, 1.0)
     prior = F.lit(PRIOR_WORDS / (clean_words + toxic_words)) * (F.col("clean") + F.col("toxic")) + 0.5
     rest = PRIOR_WORDS + kinds / 2
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     log_odds = F.log(toxic / (toxic_words + rest - toxic)) - F.log(clean / (clean_words + rest - clean))
-    errors = log_odds / F.sqrt(1 / toxic + 1 / clean)
-    held = (stems.select("stem", "clean", "texts", log_odds.alias("weight"), errors.alias("errors"))
-                 .where((F.col("texts") >= MIN_TEXTS) & (F.col("weight") >= MIN_LOG_ODDS) & (F.col("errors") >= MIN_ERRORS))
-                 .orderBy(F.desc("errors"), "stem").limit(LEXICON_STEMS).collect())
+    sure = F.signum(log_odds) * F.greatest(F.abs(log_odds) - CHANCE_ERRORS * F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
+    # Words whose log-odds may all be chance cost the same as unknown ones.
+    held = counted.select("word", "clean", (sure - DRIFT).alias("weight")).where(F.col("weight") != -DRIFT).orderBy("word").collect()
     shares = np.array([(row["clean"] + 0.5) / clean_words for row in held])
-    scale = _chance_scale(np.array([-DRIFT, *(row["weight"] for row in held)]), np.array([1 - shares.sum(), *shares]))
-    model = ToxicityModel({row["stem"]: row["weight"] for row in held}, scale)
+    scale = _chance_scale(np.array([-DRIFT, *(row["weight"] for row in held)]), np.array([max(0.0, 1 - shares.sum()), *shares]))
+    model = ToxicityModel({row["word"]: row["weight"] for row in held}, scale)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -116,8 +116,9 @@ def corpus(spark, tmp_path):
     rows = [(i, text) for i, text in enumerate(texts)]
     rows += [(100, texts[0] + " added"), (101, "#$%0{}<>|" * 60), (102, f"{texts[1][:300]} {' '.join(words[:12])}"),
              (103, f"{' '.join(draw.choices(words, k=80))} password = hunter2hunter2"), (104, None), (104, None), (None, texts[5][::-1])]
-    documents = spark.createDataFrame([(i, text, "en", f"s{k % 3}", len(text or ""), "x") for k, (i, text) in enumerate(rows)],
-                                      "doc_id long, text string, lang string, source string, n_chars long, passes string")
+    documents = spark.createDataFrame([(i, text, "en", f"s{k % 3}", len(text or ""), "x", *range(5)) for k, (i, text) in enumerate(rows)],
+                                      "doc_id long, text string, lang string, source string, n_chars long, passes string, "
+                                      "row_id long, _shared long, row long, removed long, content long")
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, 1, 0) for i in range(60)] + [(101, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(
         str(tmp_path / "labels.parquet"))
@@ -131,6 +132,7 @@ def test_pipeline_keeps_clean_documents_only(spark, corpus):
     assert set(range(60)) <= texts.keys() and not {100, 101, 102} & texts.keys()
     assert texts[103].endswith("[SECRET]") and texts[104] is None
     assert all(row["copies"] >= 1 and row["passes"] == "x" for row in found)
+    assert {tuple(row[name] for name in ("row_id", "_shared", "row", "removed", "content")) for row in found} == {tuple(range(5))}
     assert sum(row["doc_id"] == 104 for row in found) == 1
 
 

@@ -6,7 +6,7 @@ import random
 import re
 
 from hhreach.llm import licenses, near_duplicates
-from hhreach.llm.contamination import contamination
+from hhreach.llm.contamination import Phrases, build_index, contamination, search
 
 DOCUMENTS = "doc_id long, text string, bucket string, items string"
 
@@ -159,3 +159,18 @@ def test_versions_and_variants_of_licenses_are_told_apart(spark):
     rows = [(number, f"{noise[0]}\n{notice}\n{noise[1]}") for number, (notice, _) in enumerate(notices)]
     found = {row["doc_id"]: {m["license"] for m in row["matches"]} for row in licenses.find_licenses(_table(spark, rows)).collect()}
     assert [found[number] for number in range(len(notices))] == [wanted for _, wanted in notices]
+
+
+def test_one_word_over_and_over(spark):
+    """Equal windows of an item count once, so neither side's repetitions multiply."""
+    found = contamination(_table(spark, [(1, "so " * 200_000), (2, "so " * 9)]), spark.createDataFrame([("i", "so " * 5000)], "item_id string, text string"))
+    assert sorted((row.doc_id, row.n_hit, tuple(row["items"])) for row in found.collect()) == [(1, 200_000, ("i",)), (2, 0, ())]
+
+
+def test_one_index_serves_several_benchmarks(spark):
+    texts = _texts(7, 4)
+    documents = _table(spark, list(enumerate(texts))).selectExpr("doc_id", "text", "xxhash64(text) text_key")
+    index = build_index(documents, 16)
+    for number, text in enumerate(texts):
+        phrases = Phrases.of(["i"], [" ".join(text.split()[5:20])], 10)
+        assert [(row.doc_id, row.places) for row in search(index, phrases, 16, 3).collect()] == [(number, list(range(5, 20)))]

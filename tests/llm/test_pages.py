@@ -10,6 +10,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from hhreach.llm import archives, extraction
 
@@ -53,6 +54,14 @@ def test_same_pages_give_the_same_shards(spark, tmp_path):
     assert shards[0] == shards[1]
 
 
+def test_many_shards_are_read_by_several_tasks(spark, out_dir):
+    draw = random.Random(5)
+    pages = _table(spark, [(i, "u", "".join(draw.choices("abcdefghij", k=3000))) for i in range(40)])
+    assert archives.write_archive(pages, out_dir, range_bytes=3000).count() >= 20
+    tasks = archives.read_archive(spark, out_dir).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_repeated_rows_and_rows_without_id_are_stored(spark, out_dir):
     archives.write_archive(_table(spark, [(1, "u", "x"), (1, "u", "x"), (None, "u", "x")]), out_dir)
     found = [(row["page_id"], row["record_type"]) for row in archives.read_archive(spark, out_dir).collect()]
