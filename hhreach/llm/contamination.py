@@ -26,8 +26,10 @@ WINDOW_WORDS = 10
 SLACK_WORDS = 3
 #: Benchmark words handled in one go; a larger benchmark takes several passes.
 BLOCK_WORDS = 500_000
+#: Bytes of text in a segment of the index.
+SEGMENT_BYTES = 2 << 20
 #: Possible matches looked at together, which bounds the memory of a search.
-MATCHES_AT_ONCE = 1 << 20
+MATCHES_AT_ONCE = 1 << 18
 
 _SEGMENT = ("doc_ids array<long>, text_keys array<long>, n_words array<long>, "
             "terms binary, n_postings long, postings binary")
@@ -86,7 +88,7 @@ def build_index(documents: DataFrame, gap: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in words.slices(whole, "text"):
+            for batch in words.slices(whole, "text", SEGMENT_BYTES):
                 hashes, rows = words.word_hashes(batch.column("text"), words.ALPHANUMERIC)
                 n_words = np.diff(rows)
                 starts = _doc_starts(n_words, gap)
@@ -148,7 +150,7 @@ def search(index: DataFrame, phrases: Phrases, gap: int, slack: int) -> DataFram
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment in batch.to_pylist():
+            for segment in (row for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
                 starts = _doc_starts(np.array(segment["n_words"], np.int64), gap)
                 postings, counts = _postings(segment, phrases.vocabulary, starts[-1])
                 own = phrases.rarest_first(counts)
