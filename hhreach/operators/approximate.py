@@ -8,11 +8,18 @@ use Spark's mergeable percentile sketch.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hhreach.functions.expressions import real_luid
 from hhreach.schemas import SEGMENT_COLUMNS
+from hhreach.sources.sinks import cut_lineage
 
 GROUP_COLUMNS = ("ranked", *SEGMENT_COLUMNS)
 
@@ -54,19 +61,48 @@ def approx_spend_quantiles(sales: DataFrame) -> DataFrame:
                         for i, name in enumerate(("p25", "p50", "p75", "p99"))])
 
 
-def heavy_households(rows: DataFrame, share: float = 0.0001) -> DataFrame:
-    """Households whose impression weight is at least ``share`` of all weight.
+def _shorten(summary: pa.Table, counters: int) -> tuple[pa.Table, int]:
+    """The heaviest ``counters`` households, each less the weight of the next one, and that weight."""
+    weights = summary.column("weight").to_numpy()
+    if len(weights) <= counters:
+        return summary, 0
+    cut = int(np.partition(weights, -counters - 1)[-counters - 1])
+    summary = summary.set_column(1, "weight", pc.subtract(summary.column("weight"), cut))
+    return summary.filter(pc.greater(summary.column("weight"), 0)), cut
+
+
+def heavy_households(rows: DataFrame, share: float = 0.0001, counters: int | None = None) -> DataFrame:
+    """Households that may hold ``share`` or more of all impressions, in one pass with bounded memory.
 
-    The weight per household is an exact, partially aggregated sum, so each
-    task keeps one running total per household it sees and the reported
-    weight is exact.  The threshold is a scalar subquery over the same sums.
+    Each task keeps a summary of at most ``counters`` households (by default 2.5 / ``share``).
+    When more turn up, the weight of the heaviest one that has no place is taken from all.
+    What is taken that way is at most a part of 1 / ``counters`` of the task's weight, so
+    summaries add up by household, and their sum falls short by no more than that part of all
+    weight.  The estimate adds the possible shortfall: it is never below the true weight, and
+    above it by at most 0.4 ``share`` of all weight.
     """
-    weights = (rows.where(real_luid("luid"))
-               .groupBy("luid").agg(F.sum(F.coalesce(F.col("impression_count"), F.lit(0)))
-                                    .alias("est_impressions")))
-    total = weights.select(F.sum("est_impressions")).scalar()
-    return (weights.where(F.col("est_impressions") >= total * F.lit(share))
-            .select("luid", F.col("est_impressions").cast("long").alias("est_impressions")))
+    counters = counters or math.ceil(2.5 / share)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({"luid": pa.array([], pa.string()), "weight": pa.array([], pa.int64())})
+        total = missed = 0
+        for batch in batches:
+            total += pc.sum(batch.column("weight")).as_py() or 0
+            held = pa.concat_tables([held, pa.table({"luid": batch.column("luid").cast(pa.string()), "weight": batch.column("weight")})])
+            held = held.group_by("luid").aggregate([("weight", "sum")]).rename_columns(["luid", "weight"])
+            held, cut = _shorten(held, counters)
+            missed += cut
+        # The row without a household carries the task's weight and what its estimates may lack.
+        held = held.append_column("missed", pa.array(np.zeros(len(held), np.int64)))
+        yield from held.to_batches()
+        yield pa.RecordBatch.from_pydict({"luid": pa.array([None], pa.string()), "weight": [total], "missed": [missed]})
+
+    weighted = rows.where(real_luid("luid")).select(
+        "luid", F.greatest(F.coalesce("impression_count", F.lit(0)), F.lit(0)).cast("long").alias("weight"))
+    summaries = cut_lineage(weighted.mapInArrow(summarise, "luid string, weight long, missed long"))
+    total, missed = summaries.where("luid is null").agg(F.sum("weight"), F.sum("missed")).first()
+    return (summaries.where("luid is not null").groupBy("luid").agg((F.sum("weight") + F.lit(missed or 0)).alias("est_impressions"))
+            .where(F.col("est_impressions") >= F.lit(share * (total or 0))))
 
 
 def in_household_sample(luid_col: str = "luid", modulus: int = SAMPLE_MODULUS):

@@ -66,15 +66,35 @@ def on_time(event_date: str = "event_date", loaded_at: str = "loaded_at", days:
     return F.coalesce(F.unix_micros(F.col(loaded_at)) < cutoff, F.lit(False))
 
 
+_KEYS = ["campaign_id", "event_date"]
+_HOUSEHOLDS = "campaign_id string, event_date date, luid string"
+_ARRIVED = "feed int, loaded_at timestamp"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path).select(*(field.split()[0] for field in schema.split(", ")))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _open_slot(batch_id: int) -> str:
+    return f"open/{batch_id % 2}"
+
+
 def daily_reach_stream(spark: SparkSession, folders: Sequence[str], sink: str, checkpoint: str,
                        params: RunParams | None = None, files_per_trigger: int | None = None,
                        available_now: bool = True, days: int = ALLOWANCE_DAYS) -> StreamingQuery:
-    """Collect on-time households and late rows per campaign and day from all feeds.
+    """Count on-time households per campaign and day from all feeds, and close days for good.
+
+    Feeds deliver rows in the order of ``loaded_at``, give or take what one micro-batch
+    holds.  A day is closed once every feed has delivered rows from after its allowance, so
+    a feed that is silent or behind keeps days open.  Closing writes the day's count once and
+    forgets its households; only those of open days are kept.  On-time rows that still turn up for
+    a closed day count as late.
 
-    Whether a row is on time depends on the row alone, so a feed that runs behind the
-    others loses nothing and a row dated far ahead closes no day.  Each micro-batch
-    writes its distinct on-time households, its late counts and how far each feed has
-    arrived to folders of its own; repeating a batch replaces them.
+    Each micro-batch reads what the one before it left and writes to folders of its own, with
+    two taking turns for the open households, so repeating a batch changes nothing.
     """
     params = params or RunParams()
     rows = None
@@ -84,40 +104,44 @@ def daily_reach_stream(spark: SparkSession, folders: Sequence[str], sink: str, c
     listed = F.lit(True) if params.campaign_ids is None else F.col("campaign_id").isin(list(params.campaign_ids))
     valid = F.col("event_date").isNotNull() & real_luid("luid") & F.col("campaign_id").isNotNull() & listed
 
+    def mark(arrived: DataFrame) -> int:
+        """Microseconds up to which all feeds have arrived; below any date while one is silent."""
+        heard, micros = arrived.where("loaded_at is not null").groupBy("feed").agg(F.max(F.unix_micros("loaded_at")).alias("at")).agg(
+            F.count("*"), F.min("at")).first()
+        return micros if heard == len(folders) else -2**62
+
     def collect(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.where(valid).withColumn("on_time", on_time(days=days))
-        keys = ["campaign_id", "event_date"]
-        parts = {"households": flagged.where("on_time").select(*keys, "luid").distinct(),
-                 "late": flagged.where("not on_time").groupBy(*keys).agg(F.count("*").alias("late_rows")),
-                 "arrived": batch.groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))}
-        for name, part in parts.items():
-            part.write.mode("overwrite").parquet(f"{sink}/{name}/batch={batch_id}")
+        before = f"{sink}/{_open_slot(batch_id - 1)}"
+        after = f"{sink}/{_open_slot(batch_id)}"
+        arrived = _read(spark, f"{before}/arrived", _ARRIVED)
+        households = _read(spark, f"{before}/households", _HOUSEHOLDS)
+        closes = utc_midnight_micros(F.date_add("event_date", days + 1))
+        closed = mark(arrived)
+        counts = on_time(days=days) & (closes > F.lit(closed))
+        flagged = batch.where(valid).withColumn("counts", counts)
+        flagged.where(~F.col("counts")).groupBy(*_KEYS).agg(F.count("*").alias("late_rows")).write.mode("overwrite").parquet(
+            f"{sink}/late/batch={batch_id}")
+        arrived.unionByName(batch.select("feed", "loaded_at")).groupBy("feed").agg(F.max("loaded_at").alias("loaded_at")).write.mode(
+            "overwrite").parquet(f"{after}/arrived")
+        now = mark(_read(spark, f"{after}/arrived", _ARRIVED))
+        known = households.unionByName(flagged.where("counts").select(*_KEYS, "luid")).distinct()
+        known.where(closes > F.lit(now)).write.mode("overwrite").parquet(f"{after}/households")
+        known.where(closes <= F.lit(now)).groupBy(*_KEYS).agg(F.count("*").alias("unique_hhs")).write.mode("overwrite").parquet(
+            f"{sink}/closed/batch={batch_id}")
+        # Written last: names the folder with the open households.
+        spark.createDataFrame([(batch_id,)], "last long").write.mode("overwrite").parquet(f"{sink}/state/batch={batch_id}")
 
     return _start(rows, sink, checkpoint, available_now, foreach_batch=collect)
 
 
-def daily_reach_result(spark: SparkSession, sink: str, closed_only: bool = False,
-                       days: int = ALLOWANCE_DAYS) -> DataFrame:
-    """Distinct on-time households and ignored late rows per campaign and day.
-
-    With ``closed_only`` only days that can't gain households any more: the allowance has
-    passed in every feed that has delivered rows.
-    """
-    def read(name: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(f"{sink}/{name}")
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-
-    keys = ["campaign_id", "event_date"]
-    reach = (read("households", "campaign_id string, event_date date, luid string").groupBy(*keys)
-             .agg(F.count_distinct("luid").cast("long").alias("unique_hhs")))
-    late = (read("late", "campaign_id string, event_date date, late_rows bigint").groupBy(*keys)
+def daily_reach_result(spark: SparkSession, sink: str, closed_only: bool = False) -> DataFrame:
+    """On-time households and late rows per campaign and day; with ``closed_only`` only final days."""
+    reach = _read(spark, f"{sink}/closed", "campaign_id string, event_date date, unique_hhs bigint")
+    if not closed_only:
+        last = _read(spark, f"{sink}/state", "last long").agg(F.max("last")).first()[0]
+        if last is not None:
+            still = _read(spark, f"{sink}/{_open_slot(last)}/households", _HOUSEHOLDS)
+            reach = reach.unionByName(still.groupBy(*_KEYS).agg(F.count("*").alias("unique_hhs")))
+    late = (_read(spark, f"{sink}/late", "campaign_id string, event_date date, late_rows bigint").groupBy(*_KEYS)
             .agg(F.sum("late_rows").alias("late_rows")))
-    if closed_only:
-        arrived = (read("arrived", "feed int, loaded_at timestamp").groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))
-                   .agg(F.min("loaded_at").alias("arrived")))
-        reach = (reach.join(F.broadcast(arrived)).where(
-            F.unix_micros("arrived") >= utc_midnight_micros(F.date_add("event_date", days + 1))))
-    return reach.join(late, keys, "left").select(
-        *keys, "unique_hhs", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
+    return reach.join(late, _KEYS, "left").select(*_KEYS, "unique_hhs", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))

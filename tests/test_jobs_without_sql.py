@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -19,6 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hhreach.operators.approximate import heavy_households
 from hhreach.operators.incremental import changed_households
 from hhreach.params import RunParams
 from hhreach.plans import BLOCKS, blocks, incremental, insights, models, reference_sql, reporting
@@ -187,10 +189,16 @@ def test_daily_on_time_reach_stream(spark, odd, tmp_path):
             if 0 <= step - lag < len(own):
                 spark.read.parquet(own[step - lag]).write.mode("append").parquet(folder)
         daily_reach_stream(spark, folders, sink, str(tmp_path / "ck")).awaitTermination()
+        closed = daily_reach_result(spark, sink, closed_only=True)
+        # A feed that has delivered nothing yet keeps all days open.
+        assert (closed.count() == 0) == (step < 2)
     got = {(r.campaign_id, r.event_date): (r.unique_hhs, r.late_rows)
            for r in daily_reach_result(spark, sink).collect()}
-    closed = daily_reach_result(spark, sink, closed_only=True)
-    assert 0 < closed.count() <= len(got)
+    final = {(r.campaign_id, r.event_date): r.unique_hhs for r in closed.collect()}
+    assert len(final) == closed.count() and all(got[day][0] == n for day, n in final.items())
+    last = spark.read.parquet(f"{sink}/state").agg(F.max("last")).first()[0]
+    still_open = spark.read.parquet(f"{sink}/open/{last % 2}/households").select("campaign_id", "event_date").distinct().collect()
+    assert {tuple(day) for day in still_open} == got.keys() - final.keys()
 
     listed = set(RunParams().campaign_ids)
     luids, late_rows = defaultdict(set), Counter()
@@ -248,6 +256,21 @@ def test_greedy_order_matches_brute_force(spark, request, folder):
     assert got[-1][3] == len(set().union(*sets.values()))
 
 
+def test_short_summaries_of_heavy_households_keep_their_bounds(spark):
+    """Far more households than counters, in tasks that each see a different part."""
+    draw = random.Random(3)
+    rows = [(f"h{min(int(draw.paretovariate(0.6)), 5000)}", draw.choice([None, 1, 2, 9])) for _ in range(40_000)]
+    rows += [("N/A", 1000), (None, 1000)]
+    weight = Counter()
+    for luid, n in rows:
+        weight[luid] += (n or 0) if luid not in (None, "N/A") else 0
+    total, share = sum(weight.values()), 0.01
+    table = spark.createDataFrame(rows, "luid string, impression_count long").repartition(9)
+    got = {row.luid: row.est_impressions for row in heavy_households(table, share).collect()}
+    assert {luid for luid, n in weight.items() if n >= share * total} <= got.keys()
+    assert all(weight[luid] <= n <= weight[luid] + 0.4 * share * total for luid, n in got.items())
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_heavy_households_match_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
