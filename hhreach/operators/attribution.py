@@ -43,19 +43,20 @@ def strict_reference(qualifies: Column) -> Column:
 
 def matched_credits(transactions: DataFrame, cmap: DataFrame, params: RunParams | None,
                     columns: tuple[str, ...] = ("luid", "sales_channel", "itemset_priority",
-                                                "attributed_amount")) -> DataFrame:
+                                                "attributed_amount"), window: bool = True) -> DataFrame:
     """Credit rows joined to the campaign map, before any summing.
 
     Every match counts once, so a number with tied current rows repeats its
     credits.  ``params=None`` keeps every strategy and date (references are
-    then read leniently).  Output: campaign_name, campaign_id and ``columns``.
+    then read leniently), and ``window=False`` every date of the strategy.  Output: campaign_name, campaign_id and ``columns``.
     """
     if params is None:
         credits = transactions.select(
             parse_int("subcampaign_ref").alias("_ref"), *columns)
     else:
         qualifies = qualifying_credits(transactions, params)
-        credits = transactions.where(qualifies).select(
+        wanted = qualifies if window else F.col("attribution_strategy") == F.lit(params.strategy)
+        credits = transactions.where(wanted).select(
             strict_reference(qualifies).alias("_ref"), *columns)
     matched = credits.join(
         cmap.select(F.col("subcampaign_number").alias("_ref"), "campaign_id", "campaign_name"),

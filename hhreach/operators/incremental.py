@@ -1,20 +1,23 @@
 """Incremental maintenance of stored tables: attributed sales and profiles.
 
 Stores are folders of immutable versions.  A new version is written whole
-and only then recorded in the store's mark log, so a run that stops midway
+and only then recorded in the store's log, so a run that stops midway
 leaves the previous version current and a rerun rewrites the same version.
+A version of the profiles is a whole table; the sales are the sum of several
+layers, one for each batch.  Folders that the newest log entry doesn't name are no longer
+read and can be deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hhreach.operators.households import household_profile
-from hhreach.operators.ranking import null_safe_on
 from hhreach.schemas import PROFILE_COLUMNS, SALES_KEYS
 
 MARK_LOG = "_marks"
@@ -51,32 +54,58 @@ def _commit(spark: SparkSession, store: str, table: DataFrame, mark: int) -> Non
         f"{store}/{MARK_LOG}")
 
 
-SALES_SCHEMA = ("campaign_name string, campaign_id string, luid string, sales_channel string, "
-                "itemset_priority string, attributed_amount decimal(28,2)")
+DAILY_SALES_KEYS = (*SALES_KEYS, "transaction_date")
+DAILY_SALES_SCHEMA = ("campaign_name string, campaign_id string, luid string, sales_channel string, "
+                      "itemset_priority string, transaction_date date, attributed_amount decimal(28,2)")
+LAYER_LOG = "_layers"
+# Batches kept side by side before they are merged into one layer.
+MAX_LAYERS = 32
 
 
-def merge_sums(stored: DataFrame, batch: DataFrame, keys=SALES_KEYS,
-               value: str = "attributed_amount") -> DataFrame:
-    """Upsert batch sums into stored sums by key (NULL key parts match NULL)."""
-    s = stored.alias("s")
-    b = batch.alias("b")
-    cond = null_safe_on(s, b, keys)
-    joined = s.join(b, cond, "full_outer")
-    out = [F.coalesce(F.col(f"s.{k}"), F.col(f"b.{k}")).alias(k) for k in keys]
-    left, right = F.col(f"s.{value}"), F.col(f"b.{value}")
-    merged = (F.when(left.isNull(), right).when(right.isNull(), left)
-               .otherwise(left + right)).cast("decimal(28,2)")
-    return joined.select(*out, merged.alias(value))
+def sum_sales(rows: DataFrame, keys: Sequence[str] = SALES_KEYS) -> DataFrame:
+    """Amounts summed by key; NULL key parts are equal, and amounts that are all NULL stay NULL."""
+    return rows.groupBy(*keys).agg(F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
 
 
-def merge_sales_batch(spark: SparkSession, store: str, batch_sums: DataFrame,
-                      new_mark: dt.datetime) -> DataFrame:
-    """Merge one batch of per-key sums into the store and commit it under ``new_mark``."""
-    stored = current_version(spark, store, SALES_SCHEMA)
-    merged = merge_sums(stored, batch_sums)
-    mark = _mark_id(new_mark)
-    _commit(spark, store, merged, mark)
-    return spark.read.parquet(f"{store}/v={mark}")
+def _layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
+    """The last committed mark of a sales store and the layers that it consists of."""
+    try:
+        log = spark.read.parquet(f"{store}/{LAYER_LOG}")
+    except AnalysisException:
+        return None, []
+    newest = log.agg(F.max_by(F.struct("mark", "layers"), "mark").alias("x")).first()["x"]
+    return newest["mark"], list(newest["layers"])
+
+
+def last_sales_mark(spark: SparkSession, store: str) -> int | None:
+    """Arrival time, in microseconds, up to which a sales store holds all credits."""
+    return _layers(spark, store)[0]
+
+
+def _read_layers(spark: SparkSession, store: str, layers: Sequence[int]) -> DataFrame:
+    if not layers:
+        return spark.createDataFrame([], DAILY_SALES_SCHEMA)
+    return spark.read.schema(DAILY_SALES_SCHEMA).parquet(*(f"{store}/v={layer}" for layer in layers))
+
+
+def stored_sales(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of all current layers; a key can have one in each of them."""
+    return _read_layers(spark, store, _layers(spark, store)[1])
+
+
+def add_sales_batch(spark: SparkSession, store: str, batch: DataFrame, mark: dt.datetime) -> None:
+    """Add the daily sums of one batch as a layer and commit it under ``mark``.
+
+    A batch costs what it holds, not what the store holds.  Every ``MAX_LAYERS`` batches the
+    layers are merged with the new one, so reading never meets more of them.
+    """
+    _, layers = _layers(spark, store)
+    number = _mark_id(mark)
+    if len(layers) >= MAX_LAYERS:
+        batch, layers = sum_sales(_read_layers(spark, store, layers).unionByName(batch), DAILY_SALES_KEYS), []
+    batch.write.mode("overwrite").parquet(f"{store}/v={number}")
+    spark.createDataFrame([(number, [*layers, number])], "mark bigint, layers array<bigint>").write.mode("append").parquet(
+        f"{store}/{LAYER_LOG}")
 
 
 def household_fingerprints(persons: DataFrame) -> DataFrame:

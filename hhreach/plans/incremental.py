@@ -8,15 +8,18 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hhreach.functions.expressions import in_window
 from hhreach.operators.attribution import matched_credits
 from hhreach.operators.incremental import (
-    SALES_SCHEMA,
+    DAILY_SALES_KEYS,
     _commit,
     _mark_id,
+    add_sales_batch,
     current_version,
     last_mark,
-    merge_sales_batch,
-    merge_sums,
+    last_sales_mark,
+    stored_sales,
+    sum_sales,
     upsert_profiles,
 )
 from hhreach.operators.households import household_profile
@@ -29,9 +32,8 @@ _UTC = dt.timezone.utc
 
 
 def _store_for(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, params: RunParams) -> str:
-    """Folder of the store for one input folder, strategy and window."""
-    identity = f"{data_dir.rstrip('/')}|{params.strategy}|{params.window_start}|{params.as_of}"
-    source = hashlib.sha1(identity.encode()).hexdigest()[:12]
+    """Folder of the store for one input folder and strategy, whatever the run date."""
+    source = hashlib.sha1(f"{data_dir.rstrip('/')}|{params.strategy}".encode()).hexdigest()[:12]
     return f"{(output_dir or output_root(spark)).rstrip('/')}/{name}/{source}"
 
 
@@ -56,18 +58,18 @@ def _at(micros: int) -> dt.datetime:
 
 
 def sales_batch(ctx: RunContext, after: int | None, upto: int | None) -> DataFrame:
-    """Per-key sums of the credits that arrived in (after, upto], as micros marks.
+    """Daily sums per key of the credits that arrived in (after, upto], as micros marks.
 
-    Without ``upto``, the sums of the credits that have no arrival time.  Arrival times are
+    Without ``upto``, those of the credits that have no arrival time.  Arrival times are
     compared with timestamp literals, so the scan skips other files and row groups.
     """
     loaded = F.col("loaded_at")
     in_batch = loaded.isNull() if upto is None else loaded <= F.lit(_at(upto))
     if after is not None:
         in_batch = in_batch & (loaded > F.lit(_at(after)))
-    credits = matched_credits(ctx.table("attributed_transactions").where(in_batch), ctx.cmap, ctx.params)
-    return credits.groupBy(*SALES_KEYS).agg(
-        F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
+    credits = matched_credits(ctx.table("attributed_transactions").where(in_batch), ctx.cmap, ctx.params,
+                              columns=(*SALES_KEYS[2:], "transaction_date", "attributed_amount"), window=False)
+    return sum_sales(credits, DAILY_SALES_KEYS)
 
 
 def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
@@ -77,24 +79,27 @@ def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
     """Merge credits into the stored attributed sales table one load batch at a time.
 
     Each batch takes the credits that arrived after the store's last mark and
-    up to the next mark, merges their sums by key and records the new mark
-    with the new version.  A mark never lies beyond the newest arrival merged, so
+    up to the next mark, adds their sums by key and day as a layer and records the new mark
+    with it.  A mark never lies beyond the newest arrival merged, so
     credits that arrive later are always after it.  Batches already recorded are
     skipped, so a rerun after a stop continues where the last committed batch ended.
-    Credits without an arrival time are summed anew in each run and added to the
-    stored sums.  After the last mark the result equals a full recompute.
+
+    The store holds all dates and the window is applied when it is read, so the next
+    day's run goes on from the last one.  Credits without an arrival time are summed anew
+    in each run and added.  After the last mark the result equals a full recompute.
     """
     ctx = RunContext(spark, data_dir, params)
     ctx.require("attributed_transactions", "subcampaigns", "campaigns")
     store = _store_for(spark, data_dir, "attributed_sales_store", output_dir, ctx.params)
     arrivals = monthly_marks(spark, ctx.table("attributed_transactions"))
     for mark in marks or arrivals:
-        done = last_mark(spark, store)
+        done = last_sales_mark(spark, store)
         upto = min(_mark_id(mark), _mark_id(arrivals[-1]))
         if done is not None and upto <= done:
             continue
-        merge_sales_batch(spark, store, sales_batch(ctx, done, upto), _at(upto))
-    return merge_sums(current_version(spark, store, SALES_SCHEMA), sales_batch(ctx, None, None))
+        add_sales_batch(spark, store, sales_batch(ctx, done, upto), _at(upto))
+    daily = stored_sales(spark, store).unionByName(sales_batch(ctx, None, None))
+    return sum_sales(daily.where(in_window("transaction_date", ctx.params)))
 
 
 PROFILE_SCHEMA = ("luid string, ranked bigint, gender string, income string, education string, "

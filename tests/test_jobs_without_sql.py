@@ -112,6 +112,20 @@ def test_incremental_merge_equals_full_recompute(spark, request, folder, out_dir
     assert_same_rows(again, data_dir, "SELECT * FROM attributed_sales")
 
 
+def test_next_run_goes_on_from_the_last(spark, sf0001, out_dir, monkeypatch):
+    """A later run date reads the same store and merges nothing again; many batches are merged into one layer."""
+    monkeypatch.setattr("hhreach.operators.incremental.MAX_LAYERS", 3)
+    for days in range(3):
+        params = RunParams().with_(as_of=RunParams().as_of + dt.timedelta(days=days))
+        merged = incremental.incremental_attributed_sales_merge(spark, sf0001, params=params, output_dir=out_dir)
+        assert sorted(merged.collect(), key=str) == sorted(blocks.attributed_sales(spark, sf0001, params).collect(), key=str)
+        folders = {path for path, _, files in os.walk(out_dir) if "v=" in path}
+        assert days == 0 or folders == before
+        before = folders
+    log = spark.read.parquet(f"{out_dir}/attributed_sales_store/*/_layers")
+    assert log.agg(F.max(F.size("layers"))).first()[0] == 3
+
+
 def test_incremental_merge_any_batch_split(spark, sf0001, out_dir):
     utc = dt.timezone.utc
     marks = [dt.datetime(2023, 1, 1, tzinfo=utc), dt.datetime(2024, 6, 15, tzinfo=utc),
