@@ -67,8 +67,8 @@ def sum_sales(rows: DataFrame, keys: Sequence[str] = SALES_KEYS) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
 
 
-def _layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
-    """The last committed mark of a sales store and the layers that it consists of."""
+def sales_layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
+    """Arrival time, in microseconds, up to which a sales store holds all credits, and its layers."""
     try:
         log = spark.read.parquet(f"{store}/{LAYER_LOG}")
     except AnalysisException:
@@ -77,35 +77,26 @@ def _layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
     return newest["mark"], list(newest["layers"])
 
 
-def last_sales_mark(spark: SparkSession, store: str) -> int | None:
-    """Arrival time, in microseconds, up to which a sales store holds all credits."""
-    return _layers(spark, store)[0]
-
-
-def _read_layers(spark: SparkSession, store: str, layers: Sequence[int]) -> DataFrame:
+def stored_sales(spark: SparkSession, store: str, layers: Sequence[int]) -> DataFrame:
+    """Rows of ``layers``; a key can have one in each of them."""
     if not layers:
         return spark.createDataFrame([], DAILY_SALES_SCHEMA)
     return spark.read.schema(DAILY_SALES_SCHEMA).parquet(*(f"{store}/v={layer}" for layer in layers))
 
 
-def stored_sales(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of all current layers; a key can have one in each of them."""
-    return _read_layers(spark, store, _layers(spark, store)[1])
-
-
-def add_sales_batch(spark: SparkSession, store: str, batch: DataFrame, mark: dt.datetime) -> None:
-    """Add the daily sums of one batch as a layer and commit it under ``mark``.
+def add_sales_batch(spark: SparkSession, store: str, layers: Sequence[int], batch: DataFrame, mark: int) -> list[int]:
+    """Add the daily sums of one batch to the store's ``layers``, commit it under ``mark`` and return the new layers.
 
     A batch costs what it holds, not what the store holds.  Every ``MAX_LAYERS`` batches the
     layers are merged with the new one, so reading never meets more of them.
     """
-    _, layers = _layers(spark, store)
-    number = _mark_id(mark)
     if len(layers) >= MAX_LAYERS:
-        batch, layers = sum_sales(_read_layers(spark, store, layers).unionByName(batch), DAILY_SALES_KEYS), []
-    batch.write.mode("overwrite").parquet(f"{store}/v={number}")
-    spark.createDataFrame([(number, [*layers, number])], "mark bigint, layers array<bigint>").write.mode("append").parquet(
-        f"{store}/{LAYER_LOG}")
+        batch, layers = sum_sales(stored_sales(spark, store, layers).unionByName(batch), DAILY_SALES_KEYS), []
+    layers = [*layers, mark]
+    batch.write.mode("overwrite").parquet(f"{store}/v={mark}")
+    entry = spark.range(1).select(F.lit(mark).cast("long").alias("mark"), F.array(*map(F.lit, layers)).cast("array<bigint>").alias("layers"))
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/{LAYER_LOG}")
+    return layers
 
 
 def household_fingerprints(persons: DataFrame) -> DataFrame:

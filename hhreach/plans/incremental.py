@@ -17,7 +17,7 @@ from hhreach.operators.incremental import (
     add_sales_batch,
     current_version,
     last_mark,
-    last_sales_mark,
+    sales_layers,
     stored_sales,
     sum_sales,
     upsert_profiles,
@@ -92,13 +92,14 @@ def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
     ctx.require("attributed_transactions", "subcampaigns", "campaigns")
     store = _store_for(spark, data_dir, "attributed_sales_store", output_dir, ctx.params)
     arrivals = monthly_marks(spark, ctx.table("attributed_transactions"))
+    done, layers = sales_layers(spark, store)
     for mark in marks or arrivals:
-        done = last_sales_mark(spark, store)
         upto = min(_mark_id(mark), _mark_id(arrivals[-1]))
         if done is not None and upto <= done:
             continue
-        add_sales_batch(spark, store, sales_batch(ctx, done, upto), _at(upto))
-    daily = stored_sales(spark, store).unionByName(sales_batch(ctx, None, None))
+        layers = add_sales_batch(spark, store, layers, sales_batch(ctx, done, upto), upto)
+        done = upto
+    daily = stored_sales(spark, store, layers).unionByName(sales_batch(ctx, None, None))
     return sum_sales(daily.where(in_window("transaction_date", ctx.params)))
 
 
