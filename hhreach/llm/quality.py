@@ -150,8 +150,7 @@ def resample(scored: DataFrame, share: float = SAMPLE_SHARE, seed: int = 11) ->
     draws the same sample and repeated ids are drawn together.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(float(2**53))
-    keyed = cut_lineage(scored.withColumn("key", F.when(F.col("kept"), F.col("log_weight")).otherwise(F.lit(-1e300))
-                                          - F.log(-F.log(uniform))))
+    keyed = cut_lineage(scored.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
     wanted = int(keyed.count() * share)
-    return (rank_descending(keyed, ["key"]).withColumn("sampled", F.col("kept") & (F.col("rank") <= wanted))
-            .drop("key", "rank"))
+    drawn = rank_descending(keyed.where("kept"), ["key"]).withColumn("sampled", F.col("rank") <= wanted).drop("key", "rank")
+    return drawn.unionByName(keyed.where(~F.col("kept")).drop("key").withColumn("sampled", F.lit(False)))
