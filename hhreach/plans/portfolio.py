@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from hhreach.functions.expressions import real_luid
 from hhreach.operators import forecast as P
 from hhreach.operators.advertisers import advertiser_campaigns, advertiser_segments
 from hhreach.operators.attribution import matched_credits
+from hhreach.operators.changes import explain_change, reach_change, sales_change
 from hhreach.operators.effects import TOUCH_DAYS, feed_sales_credit as split_by_feed, incremental_sales
 from hhreach.operators.exposure import qualifying_rows
+from hhreach.operators.holdout import draw_holdout, past_sales
 from hhreach.operators.overlap import audience_overlap
+from hhreach.operators.removal import removal_credit
 from hhreach.operators.reports import exposure_segments
 from hhreach.operators.sharing import shareable_groups
 from hhreach.params import RunParams
@@ -96,3 +100,27 @@ def household_purchase_forecast(spark: SparkSession, data_dir: str, params: RunP
     area = P.area_under_curve(scored) if scored.select("bought").distinct().count() > 1 else None
     spark.createDataFrame([(area,)], "area_under_curve double").write.mode("overwrite").json(f"{root}/metrics")
     return scored
+
+
+def campaign_holdout_groups(spark: SparkSession, data_dir: str, params: RunParams | None = None, seed: int = 1) -> DataFrame:
+    """One household in ten to hold out of the next campaign, balanced on income, age and past sales."""
+    ctx = RunContext(spark, data_dir, params)
+    return draw_holdout(past_sales(ctx.profile, ctx.credits), seed)
+
+
+def campaign_removal_credit(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Sales of the window shared out by how many purchases would be lost without each campaign."""
+    ctx = RunContext(spark, data_dir, params)
+    touches = qualifying_rows(ctx.feeds, ctx.params, columns=("luid", "campaign_id", "event_date"), categories=False, campaigns=False)
+    credits = matched_credits(ctx.table("attributed_transactions"), ctx.cmap, ctx.params,
+                              columns=("luid", "transaction_date", "attributed_amount"))
+    return removal_credit(touches.where("campaign_id is not null"), credits.where(real_luid("luid")))
+
+
+def report_change_explained(spark: SparkSession, data_dir: str, params: RunParams | None = None,
+                            previous: dt.date | None = None) -> DataFrame:
+    """Why sales and reach of each campaign differ from an earlier run, by default that of last month's end."""
+    ctx = RunContext(spark, data_dir, params)
+    before = ctx.params.with_(as_of=previous or ctx.params.as_of.replace(day=1) - dt.timedelta(days=1))
+    return explain_change(sales_change(ctx.table("attributed_transactions"), ctx.cmap, before, ctx.params),
+                          reach_change(ctx.feeds, before, ctx.params))
