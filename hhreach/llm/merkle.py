@@ -2,8 +2,9 @@
 
 The leaves are short stretches of a paragraph, the nodes above them paragraphs and
 sections of several paragraphs, and the root digests all sections.  Equal roots mean equal
-texts.  A fingerprint lists the root and, for every paragraph, short digests of its leaves,
-so two fingerprints alone tell how much two texts share and where they part.  Everything is
+texts.  A fingerprint lists the root, the sections and, for every paragraph, short digests of
+its leaves, so two fingerprints alone tell how much two texts share.  Edits are located from
+the root down: only paragraphs of sections whose digests differ are compared.  Everything is
 a Spark SQL expression.
 """
 
@@ -20,31 +21,37 @@ LEAF_CHARS = 32
 OPENING_CHARS, OPENING_LEAF_CHARS = 64, 8
 #: Paragraphs of a section.
 SECTION_PARAGRAPHS = 16
-#: Hex digits of a leaf's digest in a fingerprint.
-LEAF_DIGITS = 6
+#: Hex digits of the digests of a leaf and of a section in a fingerprint.
+LEAF_DIGITS, SECTION_DIGITS = 6, 16
 
 
-def root_digest(text: Column) -> Column:
-    """Digest of the section digests, each of which covers its paragraphs' digests."""
+def _section_digests(text: Column) -> Column:
+    """One digest for each section, which covers its paragraphs' digests."""
     paragraphs = F.transform(F.split(text, "\n"), lambda p: F.sha2(p, 256))
     starts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION_PARAGRAPHS))
-    sections = F.transform(starts, lambda at: F.sha2(F.array_join(F.slice(paragraphs, at, SECTION_PARAGRAPHS), ""), 256))
-    return F.sha2(F.array_join(sections, ""), 256)
+    return F.transform(starts, lambda at: F.sha2(F.array_join(F.slice(paragraphs, at, SECTION_PARAGRAPHS), ""), 256))
+
+
+def _upper_nodes(sections: Column) -> Column:
+    """``root:sections``: the digest of all section digests, and the start of each of them."""
+    return F.concat(F.sha2(F.array_join(sections, ""), 256), F.lit(":"),
+                    F.array_join(F.transform(sections, lambda digest: F.left(digest, F.lit(SECTION_DIGITS))), ""))
 
 
 def fingerprint(text: Column) -> Column:
-    """``root:opening:paragraph:paragraph...`` with the leaf digests of each part run together."""
+    """``root:sections:opening:paragraph:paragraph...`` with the digests of each part run together."""
     def leaves(part: Column, size: int) -> Column:
         return F.array_join(F.transform(F.regexp_extract_all(part, F.lit(f"(?s).{{1,{size}}}"), 0), lambda leaf: F.right(
             F.lpad(F.hex(F.xxhash64(leaf)), 16, "0"), F.lit(LEAF_DIGITS))), "")
 
     paragraphs = F.transform(F.split(text, "\n"), lambda paragraph: leaves(paragraph, LEAF_CHARS))
-    return F.concat_ws(":", root_digest(text), leaves(F.left(text, F.lit(OPENING_CHARS)), OPENING_LEAF_CHARS),
-                       F.array_join(paragraphs, ":"))
+    # An array of one element holds the section digests, so that both nodes above use them once computed.
+    upper = F.get(F.transform(F.array(_section_digests(text)), _upper_nodes), F.lit(0))
+    return F.concat_ws(":", upper, leaves(F.left(text, F.lit(OPENING_CHARS)), OPENING_LEAF_CHARS), F.array_join(paragraphs, ":"))
 
 
 def _leaves(print_: Column) -> Column:
-    return F.regexp_extract_all(F.substring(print_, 66, 2**31 - 1), F.lit(f"[0-9A-F]{{{LEAF_DIGITS}}}"), 0)
+    return F.regexp_extract_all(F.get(F.split(print_, ":", 3), F.lit(2)), F.lit(f"[0-9A-F]{{{LEAF_DIGITS}}}"), 0)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -55,12 +62,24 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(F.left(left, F.lit(64)) == F.left(right, F.lit(64)), 1.0).when(total == 0, 0.0).otherwise(shared / total)
 
 
-def first_difference(left: Column, right: Column) -> Column:
-    """Number of the first paragraph, from 1, in which two fingerprints differ; null for equal ones."""
+def changed_paragraphs(left: Column, right: Column) -> Column:
+    """Numbers, from 1, of the paragraphs in which two fingerprints differ; none for equal ones.
+
+    Paragraphs are compared by place, so one put in or taken out changes all that follow.
+    """
     a, b = F.split(left, ":"), F.split(right, ":")
-    differs = F.filter(F.sequence(F.lit(1), F.greatest(F.size(a), F.size(b)) - 2),
-                       lambda i: ~F.get(a, i + 1).eqNullSafe(F.get(b, i + 1)))
-    return F.when(F.left(left, F.lit(64)) != F.left(right, F.lit(64)), F.coalesce(F.get(differs, F.lit(0)), F.lit(1)))
+    sections_a, sections_b = F.get(a, F.lit(1)), F.get(b, F.lit(1))
+    count = (F.greatest(F.length(sections_a), F.length(sections_b)) / SECTION_DIGITS).cast("int")
+
+    def section(digests: Column, at: Column) -> Column:
+        return digests.substr(at * SECTION_DIGITS + 1, F.lit(SECTION_DIGITS))
+
+    def differing(at: Column) -> Column:
+        first = at * SECTION_PARAGRAPHS + 1
+        return F.filter(F.sequence(first, first + SECTION_PARAGRAPHS - 1), lambda k: ~F.get(a, k + 2).eqNullSafe(F.get(b, k + 2)))
+
+    branches = F.filter(F.sequence(F.lit(0), count - 1), lambda at: section(sections_a, at) != section(sections_b, at))
+    return F.when(F.get(a, F.lit(0)) == F.get(b, F.lit(0)), F.array().cast("array<int>")).otherwise(F.flatten(F.transform(branches, differing)))
 
 
 def following_ids(documents: DataFrame) -> DataFrame:
@@ -86,7 +105,8 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     The edit replaces the last quarter of the text by as many characters from the start of
     the next document by doc_id (the last one takes the first).  Returns ``doc_id``,
     ``n_chars``, ``edited_text``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next``: likeness to the edited text's and the next document's fingerprint.
+    ``near_next`` (likeness to the edited text's and the next document's fingerprint), and
+    ``edited_paragraphs``, the numbers of those that the edit changed.
 
     Null counts as an empty text.  Of rows that repeat an id, the next document is the one
     with the smallest text.  Rows without an id have no next document: nothing replaces
@@ -110,4 +130,5 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                  .withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
                  .select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "fingerprint", "edited_fingerprint",
                          likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                         F.coalesce(likeness(F.col("fingerprint"), F.col("next.next_fingerprint")), F.lit(0.0)).alias("near_next")))
+                         F.coalesce(likeness(F.col("fingerprint"), F.col("next.next_fingerprint")), F.lit(0.0)).alias("near_next"),
+                         changed_paragraphs(F.col("fingerprint"), F.col("edited_fingerprint")).alias("edited_paragraphs")))

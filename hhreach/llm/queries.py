@@ -85,7 +85,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, of an edited copy, and how alike they are."""
     return merkle.compare_with_edits(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        "near_edited", "near_next")
+        "near_edited", "near_next", "edited_paragraphs")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -29,11 +30,33 @@ def test_edited_copies_and_fingerprints(spark):
             assert 0.4 < row["near_edited"] < 0.8 and row["near_next"] < 0.1
 
 
-def test_differing_paragraph_is_located(spark):
-    text = "\n".join(f"paragraph number {k} of this text" for k in range(40))
-    rows = spark.createDataFrame([(text, text.replace("number 22", "number XX")), (text, text)], "a string, b string")
-    prints = rows.select(merkle.fingerprint(F.col("a")).alias("a"), merkle.fingerprint(F.col("b")).alias("b"))
-    assert [row[0] for row in prints.select(merkle.first_difference(F.col("a"), F.col("b"))).collect()] == [23, None]
+def _changed(one, other):
+    pairs = itertools.zip_longest(one.split("\n"), other.split("\n"))
+    return [k for k, (left, right) in enumerate(pairs, 1) if left != right]
+
+
+def _likeness(one, other):
+    """Shared pieces of 32 characters of a paragraph or 8 of the first 64, out of all of both texts."""
+    def pieces(text):
+        return ({text[k:min(k + 8, 64)] for k in range(0, min(64, len(text)), 8)}
+                | {part[k:k + 32] for part in text.split("\n") for k in range(0, len(part), 32)})
+
+    a, b = pieces(one), pieces(other)
+    return 1.0 if one == other else len(a & b) / max(1, len(a | b))
+
+
+def test_edits_and_likeness_equal_brute_force(spark):
+    draw = random.Random(8)
+    pairs = [("", ""), ("", "\n"), ("a", "a\n"), ("abc", ""), ("one\ntwo", "one\ntwo")]
+    for count in (1, 15, 16, 17, 40, 100):
+        parts = ["".join(draw.choices("abc dé𝄞", k=draw.randint(1, 90))) for _ in range(count)]
+        edited = [part + "x" if draw.random() < 0.1 else part for part in parts]
+        pairs += [("\n".join(parts), "\n".join(edited)), ("\n".join(parts), "\n".join(edited[:count // 2])), ("\n".join(parts), "\n".join(["new", *parts]))]
+    prints = spark.createDataFrame(pairs, "a string, b string").select("a", "b", merkle.fingerprint(F.col("a")).alias("x"), merkle.fingerprint(F.col("b")).alias("y"))
+    compared = prints.select("a", "b", merkle.changed_paragraphs(F.col("x"), F.col("y")).alias("changed"), merkle.likeness(F.col("x"), F.col("y")).alias("near"))
+    for row in compared.collect():
+        assert row["changed"] == _changed(row["a"], row["b"])
+        assert math.isclose(row["near"], _likeness(row["a"], row["b"]))
 
 
 def test_repeated_ids_and_rows_without_id_have_fingerprints(spark):
@@ -66,6 +89,21 @@ def test_mixture_meets_its_limits(spark):
     assert -sum(w * math.log(w) for w in weights.values()) <= 0.8 * math.log(4) + 1e-6
 
 
+def test_exponent_equals_search_over_all_exponents(spark):
+    draw = random.Random(9)
+    for evenness, repeats in ((0.97, 4.0), (0.6, 50.0), (0.8, 3.0), (1.0, 1e9)):
+        sizes = [draw.randint(1, 10**draw.randint(1, 6)) for _ in range(12)]
+        shares = [math.log(size / max(sizes)) for size in sizes]
+
+        def keeps(exponent):
+            weights = [math.exp(exponent * share) for share in shares]
+            entropy = -sum(w / sum(weights) * math.log(w / sum(weights)) for w in weights)
+            return entropy <= evenness * math.log(12) + 1e-9 and math.exp(-(1 - exponent) * min(shares)) <= repeats + 1e-9
+
+        found = mixing.find_exponent(spark.createDataFrame([(share,) for share in shares], "log_share double"), mixing.MixtureLimits(repeats, evenness))
+        assert abs(found - next((k / 10_000 for k in range(10_001) if keeps(k / 10_000)), 1.0)) <= 2e-4
+
+
 def test_sources_without_words_leave_the_mixture_as_it_is(spark):
     rows = _mixed_rows()
     empty = [(9000 + k, text, "silent", 1, "b", 9) for k, text in enumerate([None, "", " "])]
