@@ -1,8 +1,8 @@
 """Approximate and sampled reach estimates for fast answers at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1%
-relative standard error, whose fixed-size sketches merge map-side, so memory
-per group stays bounded however many households a group holds.  Quantiles
+Distinct counts use HyperLogLog sketches of a fixed size, which merge map-side
+and across stored days, so memory per group stays bounded however many
+households a group holds.  Quantiles
 use Spark's mergeable percentile sketch.
 """
 
@@ -23,9 +23,7 @@ from hhreach.sources.sinks import cut_lineage
 
 GROUP_COLUMNS = ("ranked", *SEGMENT_COLUMNS)
 
-# Relative standard error of the distinct-count sketches.
-DISTINCT_RSD = 0.01
-# Size of the sketches of many small groups: 2**14 registers err by 0.8 % and start out as short lists.
+# Size of the distinct-count sketches: 2**14 registers err by 0.8 % and start out as short lists.
 SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -33,10 +31,24 @@ QUANTILE_ACCURACY = 10_000
 SAMPLE_MODULUS = 10
 
 
-def approx_segment_reach(audience: DataFrame) -> DataFrame:
-    """Approximate distinct households per segment of profiled exposed households."""
-    return audience.groupBy(*GROUP_COLUMNS).agg(
-        F.approx_count_distinct("luid", DISTINCT_RSD).cast("long").alias("unique_hhs_approx"))
+def reach_sketches(rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """One distinct-count sketch of profiled households per day and segment of feed rows (luid, event_date).
+
+    A household seen again changes no sketch, so sketches of overlapping rows can be merged.
+    """
+    seen = rows.select("luid", "event_date").distinct().join(profile, "luid")
+    return seen.groupBy("event_date", *GROUP_COLUMNS).agg(F.hll_sketch_agg("luid", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """One sketch for each value of ``keys``."""
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def approx_segment_reach(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct households per segment over the days of ``sketches``."""
+    return merge_sketches(sketches, *GROUP_COLUMNS).select(
+        *GROUP_COLUMNS, F.hll_sketch_estimate("sketch").cast("long").alias("unique_hhs_approx"))
 
 
 def approx_daily_reach(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Stores are folders of immutable versions.  A new version is written whole
 and only then recorded in the store's log, so a run that stops midway
 leaves the previous version current and a rerun rewrites the same version.
-A version of the profiles is a whole table; the sales are the sum of several
-layers, one for each batch.  Folders that the newest log entry doesn't name are no longer
+A version of the profiles is a whole table; sales and reach sketches are merged from
+several layers, one for each batch.  Folders that the newest log entry doesn't name are no longer
 read and can be deleted.
 """
 
@@ -67,8 +67,8 @@ def sum_sales(rows: DataFrame, keys: Sequence[str] = SALES_KEYS) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("attributed_amount").cast("decimal(28,2)").alias("attributed_amount"))
 
 
-def sales_layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
-    """Arrival time, in microseconds, up to which a sales store holds all credits, and its layers."""
+def store_layers(spark: SparkSession, store: str) -> tuple[int | None, list[int]]:
+    """Arrival time, in microseconds, up to which a layered store holds all rows, and its layers."""
     try:
         log = spark.read.parquet(f"{store}/{LAYER_LOG}")
     except AnalysisException:
@@ -92,6 +92,11 @@ def add_sales_batch(spark: SparkSession, store: str, layers: Sequence[int], batc
     """
     if len(layers) >= MAX_LAYERS:
         batch, layers = sum_sales(stored_sales(spark, store, layers).unionByName(batch), DAILY_SALES_KEYS), []
+    return commit_layer(spark, store, layers, batch, mark)
+
+
+def commit_layer(spark: SparkSession, store: str, layers: Sequence[int], batch: DataFrame, mark: int) -> list[int]:
+    """Write ``batch`` as the store's next layer and record it beside ``layers``."""
     layers = [*layers, mark]
     batch.write.mode("overwrite").parquet(f"{store}/v={mark}")
     entry = spark.range(1).select(F.lit(mark).cast("long").alias("mark"), F.array(*map(F.lit, layers)).cast("array<bigint>").alias("layers"))

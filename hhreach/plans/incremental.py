@@ -1,4 +1,4 @@
-"""Incremental jobs: load-batch merges of attributed sales, profile upserts."""
+"""Incremental jobs: load-batch merges of attributed sales, reach from stored sketches, profile upserts."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hhreach.functions.expressions import in_window
+from hhreach.operators.approximate import GROUP_COLUMNS, approx_segment_reach, merge_sketches, reach_sketches
 from hhreach.operators.attribution import matched_credits
+from hhreach.operators.exposure import qualifying_rows
 from hhreach.operators.incremental import (
     DAILY_SALES_KEYS,
     _commit,
     _mark_id,
+    MAX_LAYERS,
     add_sales_batch,
+    commit_layer,
     current_version,
     last_mark,
-    sales_layers,
+    store_layers,
     stored_sales,
     sum_sales,
     upsert_profiles,
@@ -31,9 +35,9 @@ from hhreach.sources.sinks import output_root
 _UTC = dt.timezone.utc
 
 
-def _store_for(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, params: RunParams) -> str:
-    """Folder of the store for one input folder and strategy, whatever the run date."""
-    source = hashlib.sha1(f"{data_dir.rstrip('/')}|{params.strategy}".encode()).hexdigest()[:12]
+def _store_for(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, *selection: object) -> str:
+    """Folder of the store for one input folder and selection, whatever the run date."""
+    source = hashlib.sha1("|".join(map(str, (data_dir.rstrip("/"), *selection))).encode()).hexdigest()[:12]
     return f"{(output_dir or output_root(spark)).rstrip('/')}/{name}/{source}"
 
 
@@ -90,9 +94,9 @@ def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
     """
     ctx = RunContext(spark, data_dir, params)
     ctx.require("attributed_transactions", "subcampaigns", "campaigns")
-    store = _store_for(spark, data_dir, "attributed_sales_store", output_dir, ctx.params)
+    store = _store_for(spark, data_dir, "attributed_sales_store", output_dir, ctx.params.strategy)
     arrivals = monthly_marks(spark, ctx.table("attributed_transactions"))
-    done, layers = sales_layers(spark, store)
+    done, layers = store_layers(spark, store)
     for mark in marks or arrivals:
         upto = min(_mark_id(mark), _mark_id(arrivals[-1]))
         if done is not None and upto <= done:
@@ -103,6 +107,41 @@ def incremental_attributed_sales_merge(spark: SparkSession, data_dir: str,
     return sum_sales(daily.where(in_window("transaction_date", ctx.params)))
 
 
+def _content(table: DataFrame) -> str:
+    """A number that changes with any row of a table, but not with their order."""
+    return str(table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()[0])
+
+
+def approx_exposure_reach_by_segment(spark: SparkSession, data_dir: str, params: RunParams | None = None,
+                                     output_dir: str | None = None) -> DataFrame:
+    """Exposure report counts estimated with stored distinct-count sketches, one per day and segment.
+
+    A run sketches only impressions that arrived since the last one, and those without an
+    arrival time; all others are read as sketches.  The window is applied to the sketches' days,
+    so runs of other dates share them.  Each selection of campaigns and categories has
+    sketches of its own, and a change of the persons starts them anew.
+    """
+    ctx = RunContext(spark, data_dir, params)
+    store = _store_for(spark, data_dir, "reach_sketches", output_dir, ctx.params.campaign_ids, ctx.params.categories, _content(ctx.table("persons")))
+    done, layers = store_layers(spark, store)
+    rows = qualifying_rows(ctx.feeds, ctx.params, columns=("luid", "event_date", "loaded_at"), window=False)
+    since = F.col("loaded_at") > F.lit(_at(done)) if done is not None else F.col("loaded_at").isNotNull()
+    newest = rows.where(since).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+
+    def stored() -> DataFrame:
+        return spark.read.parquet(*(f"{store}/v={layer}" for layer in layers))
+
+    if newest is not None:
+        batch = reach_sketches(rows.where(since & (F.col("loaded_at") <= F.lit(_at(newest)))), ctx.profile)
+        if len(layers) >= MAX_LAYERS:
+            batch, layers = merge_sketches(stored().unionByName(batch), "event_date", *GROUP_COLUMNS), []
+        layers = commit_layer(spark, store, layers, batch, newest)
+    sketches = reach_sketches(rows.where(F.col("loaded_at").isNull()), ctx.profile)
+    if layers:
+        sketches = stored().unionByName(sketches)
+    return approx_segment_reach(sketches.where(in_window("event_date", ctx.params)))
+
+
 PROFILE_SCHEMA = ("luid string, ranked bigint, gender string, income string, education string, "
                   "state_code string, age string, marital_status string, household_size bigint, "
                   "number_children bigint")

@@ -348,12 +348,8 @@ def _exact_segments(data_dir: str) -> dict[tuple, int]:
     return {row[:-1]: row[-1] for row in rows}
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_sketch_reach_within_bounds(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    exact = _exact_segments(data_dir)
-    got = {tuple(r[c] for c in KEYS): r.unique_hhs_approx
-           for r in models.approx_exposure_reach_by_segment(spark, data_dir).collect()}
+def _assert_sketched(rows, exact):
+    got = {tuple(r[c] for c in KEYS): r.unique_hhs_approx for r in rows}
     assert got.keys() == exact.keys()
     close = 0
     for key, n in exact.items():
@@ -363,6 +359,30 @@ def test_sketch_reach_within_bounds(spark, request, folder):
     assert close >= 0.95 * len(exact)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sketch_reach_within_bounds(spark, request, folder, out_dir):
+    data_dir = request.getfixturevalue(folder)
+    exact = _exact_segments(data_dir)
+    for _ in range(2):
+        _assert_sketched(incremental.approx_exposure_reach_by_segment(spark, data_dir, output_dir=out_dir).collect(), exact)
+
+
+def test_later_runs_sketch_new_arrivals_only(spark, odd, tmp_path):
+    """Impressions arrive in two parts; the second run must not need the first part again."""
+    data_dir, out_dir = str(tmp_path / "tables"), str(tmp_path / "out")
+    early = F.col("loaded_at") < F.lit("2024-03-01").cast("timestamp")
+    feeds = {name: read_table(spark, odd, name) for name in ("impressions_display", "impressions_dsp")}
+    read_table(spark, odd, "persons").write.parquet(f"{data_dir}/persons.parquet")
+    for name, feed in feeds.items():
+        feed.where(early).write.parquet(f"{data_dir}/{name}.parquet")
+    first = incremental.approx_exposure_reach_by_segment(spark, data_dir, output_dir=out_dir).collect()
+    for name, feed in feeds.items():
+        feed.where(~early | F.col("loaded_at").isNull()).write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")
+    second = incremental.approx_exposure_reach_by_segment(spark, data_dir, output_dir=out_dir).collect()
+    assert len(first) < len(second)
+    _assert_sketched(second, _exact_segments(odd))
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_spend_quantiles_within_rank_bounds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
