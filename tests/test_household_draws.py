@@ -98,6 +98,18 @@ def test_removal_credit_equals_following_the_chain(spark):
     assert removal_credit(touches, credits.limit(0)).count() == removal_credit(touches.limit(0), credits).count() == 0
 
 
+def test_removal_credit_is_the_same_in_narrow_strips(spark):
+    """Seven campaigns in strips of at most 14 numbers, two columns each."""
+    draw, start = random.Random(6), dt.date(2024, 1, 1)
+    touches = spark.createDataFrame([(str(draw.randrange(60)), draw.choice("ABCDEFG"), start + dt.timedelta(draw.randrange(9))) for _ in range(300)],
+                                    "luid string, campaign_id string, event_date date")
+    credits = spark.createDataFrame([(str(k), start + dt.timedelta(8), k) for k in range(0, 60, 3)], "luid string, transaction_date date, attributed_amount int")
+    whole, strips = (sorted(removal_credit(touches, credits, *cells).collect()) for cells in ((), (14,)))
+    assert len(whole) == 7
+    for one, other in zip(whole, strips, strict=True):
+        assert tuple(one) == pytest.approx(tuple(other))
+
+
 @pytest.fixture()
 def database(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS made_up_households")
