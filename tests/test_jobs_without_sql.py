@@ -14,6 +14,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -31,7 +32,7 @@ from hhreach.schemas import SEGMENT_COLUMNS
 from hhreach.sources.sinks import cut_lineage
 from hhreach.sources.tables import read_table
 from hhreach.streaming.feeds import FEED_SCHEMA, daily_reach_result, daily_reach_stream, exposed_households_stream
-from hhreach.streaming.sales import attributed_sales_stream, attributed_sales_totals
+from hhreach.streaming.sales import TRANSACTION_SCHEMA, attributed_sales_stream, attributed_sales_totals
 from tests.compare import assert_same_rows, duckdb_rows
 
 KEYS = ("ranked", *SEGMENT_COLUMNS)
@@ -192,6 +193,30 @@ def test_sales_stream_resumes_to_batch_totals(spark, odd, tmp_path):
     assert_same_rows(attributed_sales_totals(spark, sink), odd, "SELECT * FROM attributed_sales")
 
 
+def test_sales_stream_keeps_totals_in_its_table(spark, tmp_path, monkeypatch):
+    """None stay in memory, batches are merged, and a batch repeated after a stop counts once."""
+    monkeypatch.setattr("hhreach.streaming.sales.MERGED_BATCHES", 2, raising=False)
+    landing, sink, checkpoint = str(tmp_path / "landing"), str(tmp_path / "totals"), tmp_path / "ck"
+    cmap = spark.createDataFrame([(7, "c1", "Oats")], "subcampaign_number bigint, campaign_id string, campaign_name string")
+    params = RunParams()
+
+    def totals():
+        attributed_sales_stream(spark, landing, cmap, sink, str(checkpoint)).awaitTermination()
+        return {(row.luid, row.sales_channel): row.attributed_amount for row in attributed_sales_totals(spark, sink).collect()}
+
+    for last in range(1, 6):
+        # Credits made up for this test.
+        credits = [(luid, "7", channel, "brand", amount, params.strategy, params.as_of, None) for luid, channel, amount in (
+            ("1", "store", Decimal(last)), ("1", None, Decimal(-1)), (None, "store", None))]
+        spark.createDataFrame(credits, TRANSACTION_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        expected = {("1", "store"): Decimal(last * (last + 1) // 2), ("1", None): Decimal(-last), (None, "store"): None}
+        assert totals() == expected
+        for name in (str(last - 1), f".{last - 1}.crc"):
+            (checkpoint / "commits" / name).unlink()
+        assert totals() == expected
+    assert not (checkpoint / "state").exists()
+
+
 def test_daily_on_time_reach_stream(spark, odd, tmp_path):
     """The second feed runs two files behind, and a row dated far ahead arrives first."""
     sink, folders, pieces = str(tmp_path / "reach"), [], []
