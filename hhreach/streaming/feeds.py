@@ -66,6 +66,7 @@ def on_time(event_date: str = "event_date", loaded_at: str = "loaded_at", days:
     return F.coalesce(F.unix_micros(F.col(loaded_at)) < cutoff, F.lit(False))
 
 
+_MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 _KEYS = ["campaign_id", "event_date"]
 _HOUSEHOLDS = "campaign_id string, event_date date, luid string"
 _ARRIVED = "feed int, loaded_at timestamp"
@@ -95,20 +96,25 @@ def daily_reach_stream(spark: SparkSession, folders: Sequence[str], sink: str, c
 
     Each micro-batch reads what the one before it left and writes to folders of its own, with
     two taking turns for the open households, so repeating a batch changes nothing.
+
+    Every action on a micro-batch reads its files again, so one pass counts late rows and finds how
+    far each feed has arrived, one collects the households, and only a batch that closes days has a third.
     """
     params = params or RunParams()
     rows = None
     for number, folder in enumerate(folders):
         feed = feed_stream(spark, [folder], files_per_trigger=files_per_trigger).withColumn("feed", F.lit(number))
         rows = feed if rows is None else rows.unionByName(feed)
+    # A micro-batch is always read with all columns of its stream, so unused ones go here.
+    rows = rows.select("feed", "loaded_at", *_KEYS, "luid")
     listed = F.lit(True) if params.campaign_ids is None else F.col("campaign_id").isin(list(params.campaign_ids))
     valid = F.col("event_date").isNotNull() & real_luid("luid") & F.col("campaign_id").isNotNull() & listed
 
     def mark(arrived: DataFrame) -> int:
-        """Microseconds up to which all feeds have arrived; below any date while one is silent."""
+        """The last midnight (UTC, microseconds) that all feeds have reached; below any date while one is silent."""
         heard, micros = arrived.where("loaded_at is not null").groupBy("feed").agg(F.max(F.unix_micros("loaded_at")).alias("at")).agg(
             F.count("*"), F.min("at")).first()
-        return micros if heard == len(folders) else -2**62
+        return micros - micros % _MICROS_PER_DAY if heard == len(folders) else -2**62
 
     def collect(batch: DataFrame, batch_id: int) -> None:
         before = f"{sink}/{_open_slot(batch_id - 1)}"
@@ -118,16 +124,18 @@ def daily_reach_stream(spark: SparkSession, folders: Sequence[str], sink: str, c
         closes = utc_midnight_micros(F.date_add("event_date", days + 1))
         closed = mark(arrived)
         counts = on_time(days=days) & (closes > F.lit(closed))
-        flagged = batch.where(valid).withColumn("counts", counts)
-        flagged.where(~F.col("counts")).groupBy(*_KEYS).agg(F.count("*").alias("late_rows")).write.mode("overwrite").parquet(
-            f"{sink}/late/batch={batch_id}")
-        arrived.unionByName(batch.select("feed", "loaded_at")).groupBy("feed").agg(F.max("loaded_at").alias("loaded_at")).write.mode(
-            "overwrite").parquet(f"{after}/arrived")
+        late = valid & ~counts
+        # Rows that are not late have no keys here and only tell how far their feed has arrived.
+        batch.groupBy("feed", *(F.when(late, F.col(key)).alias(key) for key in _KEYS)).agg(
+            F.count_if(late).alias("late_rows"), F.max("loaded_at").alias("loaded_at")).write.mode("overwrite").parquet(f"{sink}/late/batch={batch_id}")
+        arrived.unionByName(_read(spark, f"{sink}/late/batch={batch_id}", _ARRIVED)).groupBy("feed").agg(
+            F.max("loaded_at").alias("loaded_at")).write.mode("overwrite").parquet(f"{after}/arrived")
         now = mark(_read(spark, f"{after}/arrived", _ARRIVED))
-        known = households.unionByName(flagged.where("counts").select(*_KEYS, "luid")).distinct()
+        known = households.unionByName(batch.where(valid & counts).select(*_KEYS, "luid")).distinct()
         known.where(closes > F.lit(now)).write.mode("overwrite").parquet(f"{after}/households")
-        known.where(closes <= F.lit(now)).groupBy(*_KEYS).agg(F.count("*").alias("unique_hhs")).write.mode("overwrite").parquet(
-            f"{sink}/closed/batch={batch_id}")
+        if now > closed:
+            known.where(closes <= F.lit(now)).groupBy(*_KEYS).agg(F.count("*").alias("unique_hhs")).write.mode("overwrite").parquet(
+                f"{sink}/closed/batch={batch_id}")
         # Written last: names the folder with the open households.
         spark.createDataFrame([(batch_id,)], "last long").write.mode("overwrite").parquet(f"{sink}/state/batch={batch_id}")
 

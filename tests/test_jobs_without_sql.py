@@ -31,7 +31,7 @@ from hhreach.plans.incremental import incremental_profile_upsert, store_profile
 from hhreach.schemas import SEGMENT_COLUMNS
 from hhreach.sources.sinks import cut_lineage
 from hhreach.sources.tables import read_table
-from hhreach.streaming.feeds import FEED_SCHEMA, daily_reach_result, daily_reach_stream, exposed_households_stream
+from hhreach.streaming.feeds import FEED_SCHEMA, daily_reach_result, daily_reach_stream, exposed_households_stream, feed_stream
 from hhreach.streaming.sales import TRANSACTION_SCHEMA, attributed_sales_stream, attributed_sales_totals
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -217,6 +217,30 @@ def test_sales_stream_keeps_totals_in_its_table(spark, tmp_path, monkeypatch):
     assert not (checkpoint / "state").exists()
 
 
+def test_daily_reach_reads_a_batch_again_only_to_close_days(spark, tmp_path, monkeypatch):
+    """With missing values, repeated rows, a household in both feeds and a batch that adds no household."""
+    read, folders, sink = spark.sparkContext.accumulator(0), [str(tmp_path / name) for name in "ab"], str(tmp_path / "reach")
+    count = F.udf(lambda luid: read.add(1) or luid, "string")
+    monkeypatch.setattr("hhreach.streaming.feeds.feed_stream", lambda *args, **options: feed_stream(*args, **options).withColumn("luid", count("luid")))
+    campaign, day = RunParams().campaign_ids[0], dt.date(2024, 3, 1)
+
+    def reach(*rows, passes=2):
+        # Impressions made up for this test.
+        for folder in folders:
+            spark.createDataFrame([(luid, key, None, date, 1, loaded) for luid, key, date, loaded in rows], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        before = read.value
+        daily_reach_stream(spark, folders, sink, str(tmp_path / "ck")).awaitTermination()
+        assert read.value - before == passes * len(folders) * len(rows)
+        return [[tuple(row) for row in daily_reach_result(spark, sink, closed_only).collect()] for closed_only in (False, True)]
+
+    soon, later = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 20)
+    assert reach(("1", campaign, day, soon), ("1", campaign, day, soon), ("2", campaign, day, soon), ("3", campaign, day, None), ("N/A", campaign, day, soon),
+                 (None, campaign, day, soon), ("4", None, day, soon), ("5", campaign, None, soon), ("6", "elsewhere", day, None), passes=3) == [[(campaign, day, 2, 2)], []]
+    assert reach((None, None, None, None)) == [[(campaign, day, 2, 2)], []]
+    assert reach(("7", "elsewhere", None, later), passes=3) == [[(campaign, day, 2, 2)]] * 2
+    assert reach(("8", campaign, day, soon)) == [[(campaign, day, 2, 4)]] * 2
+
+
 def test_daily_on_time_reach_stream(spark, odd, tmp_path):
     """The second feed runs two files behind, and a row dated far ahead arrives first."""
     sink, folders, pieces = str(tmp_path / "reach"), [], []
