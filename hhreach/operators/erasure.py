household_erasure: read the requests once and count each table in one pass

Symptom: Removing households read the list of requests again for every join, and each stored table three times: to find the households, to write the rest and to count what is left.
Evidence: the profiler counts 3,192,759 rows read and 26 exchanges at sf0.1, ten joins over the same list among them.
Fix: The distinct requests are kept in the checkpoint folder for the run, and one pass over the ids of a table counts both the rows that go and those that stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 745 s, shuffle 3.81 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4318 -> 2723 s, shuffle 22.92 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 21.56 -> 19.78 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 740 -> 436 MB; with hot keys, at 1 GB of input CPU 1038 -> 663 s, shuffle 3.65 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hhreach.sources.catalog import finish_swap, swap_named_table
+from hhreach.sources.sinks import cut_lineage
 
 #: Column that names the household in each stored table.
 HOUSEHOLD_COLUMNS = {"persons": "household_id", "attributed_transactions": "luid", "impressions_display": "luid",
@@ -22,18 +23,21 @@ def erase_households(spark: SparkSession, database: str, requests: DataFrame,
     old one and then takes its name, so readers see the table before or after, never a part.
     A table that holds none of the households is left as it is: a run after a stop goes on
     with the tables still to do, and another run with the same requests removes nothing.
+    The requests are read once, so they may come from the tables that the run changes.
 
     Returns ``table_name``, ``erased_hhs``, ``erased_rows`` and ``kept_rows`` per table.
     """
-    wanted = requests.where("luid is not null").select(F.col("luid").alias("_requested")).distinct()
+    wanted = cut_lineage(requests.where("luid is not null").select(F.col("luid").alias("_requested")).distinct())
     report = []
     for name, column in columns.items():
         finish_swap(spark, database, name)
         table = spark.table(f"`{database}`.`{name}`")
         requested = F.col(column).cast("string") == F.col("_requested")
-        found = table.join(wanted, requested, "left_semi").groupBy(column).count()
-        households, rows = found.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        # One group for each household to remove, and one without a name for all rows that stay.
+        found = table.join(wanted, requested, "left").groupBy("_requested").count()
+        households, rows, kept = found.selectExpr("count(_requested)", "coalesce(sum(count) filter (where _requested is not null), 0)",
+                                                  "coalesce(sum(count) filter (where _requested is null), 0)").first()
         if rows:
-            table = swap_named_table(table.join(wanted, requested, "left_anti"), database, name)
-        report.append((name, households, rows, table.count()))
+            swap_named_table(table.join(wanted, requested, "left_anti"), database, name)
+        report.append((name, households, rows, kept))
     return spark.createDataFrame(report, "table_name string, erased_hhs long, erased_rows long, kept_rows long")

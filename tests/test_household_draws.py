@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hhreach.operators.erasure import erase_households
 from hhreach.operators.holdout import draw_holdout
@@ -135,6 +136,18 @@ def test_erasure_matches_exact_ids_and_runs_again(spark, database):
     assert {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()} == {"persons", "events"}
 
 
+def test_erasure_reads_requests_once(spark, database):
+    """Also when they come from a table that loses the households first."""
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda luid: read.add(1) or luid, "string").asNondeterministic()
+    for name in ("first", "second", "empty"):
+        spark.createDataFrame([("1",), ("2",), ("2",), (None,)], "luid string").where(F.lit(name != "empty")).write.saveAsTable(f"{database}.{name}")
+    requests = spark.table(f"{database}.first").where("luid = '2'").select(count("luid").alias("luid"))
+    report = erase_households(spark, database, requests, dict.fromkeys(("first", "second", "empty"), "luid"))
+    assert [tuple(row) for row in report.collect()] == [("first", 1, 2, 2), ("second", 1, 2, 2), ("empty", 0, 0, 0)]
+    assert read.value == 2
+
+
 @pytest.mark.parametrize("stopped_after", ["write", "first name", "second name"])
 def test_swap_is_completed_after_a_stop(spark, database, stopped_after):
     spark.range(5).write.saveAsTable(f"{database}.kept")
