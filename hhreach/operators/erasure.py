household_erasure: stop shuffling whole tables for a short list of requests

Symptom: On larger tables, removing a few thousand households shuffled every stored table in full, twice.
Evidence: Spark's event log at ten times sf0.1 shows 396 MB of shuffle; Spark took the list of 4,598 ids to be 1.5 MB, as it guessed from the table that they came from, and so planned sort-merge joins.
Fix: The list is cached and counted before the joins, so Spark knows its true size and broadcasts it while it is below the session's limit; a longer list is still joined by shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 745 s, shuffle 3.81 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4318 -> 2723 s, shuffle 22.92 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 21.56 -> 19.78 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 740 -> 436 MB; with hot keys, at 1 GB of input CPU 1038 -> 663 s, shuffle 3.65 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -27,17 +27,22 @@ def erase_households(spark: SparkSession, database: str, requests: DataFrame,
 
     Returns ``table_name``, ``erased_hhs``, ``erased_rows`` and ``kept_rows`` per table.
     """
-    wanted = cut_lineage(requests.where("luid is not null").select(F.col("luid").alias("_requested")).distinct())
+    wanted = cut_lineage(requests.where("luid is not null").select(F.col("luid").alias("_requested")).distinct()).persist()
+    # Once counted, its size is known, and Spark sends a short list to the tables instead of shuffling them.
+    wanted.count()
     report = []
-    for name, column in columns.items():
-        finish_swap(spark, database, name)
-        table = spark.table(f"`{database}`.`{name}`")
-        requested = F.col(column).cast("string") == F.col("_requested")
-        # One group for each household to remove, and one without a name for all rows that stay.
-        found = table.join(wanted, requested, "left").groupBy("_requested").count()
-        households, rows, kept = found.selectExpr("count(_requested)", "coalesce(sum(count) filter (where _requested is not null), 0)",
-                                                  "coalesce(sum(count) filter (where _requested is null), 0)").first()
-        if rows:
-            swap_named_table(table.join(wanted, requested, "left_anti"), database, name)
-        report.append((name, households, rows, kept))
+    try:
+        for name, column in columns.items():
+            finish_swap(spark, database, name)
+            table = spark.table(f"`{database}`.`{name}`")
+            requested = F.col(column).cast("string") == F.col("_requested")
+            # One group for each household to remove, and one without a name for all rows that stay.
+            found = table.join(wanted, requested, "left").groupBy("_requested").count()
+            households, rows, kept = found.selectExpr("count(_requested)", "coalesce(sum(count) filter (where _requested is not null), 0)",
+                                                      "coalesce(sum(count) filter (where _requested is null), 0)").first()
+            if rows:
+                swap_named_table(table.join(wanted, requested, "left_anti"), database, name)
+            report.append((name, households, rows, kept))
+    finally:
+        wanted.unpersist()
     return spark.createDataFrame(report, "table_name string, erased_hhs long, erased_rows long, kept_rows long")

@@ -148,6 +148,21 @@ def test_erasure_reads_requests_once(spark, database):
     assert read.value == 2
 
 
+def test_erasure_does_not_shuffle_tables_for_a_short_list(spark, database, monkeypatch):
+    """Although the list comes from a large table."""
+    plans = []
+
+    def swap(df, *names):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return swap_named_table(df, *names)
+
+    monkeypatch.setattr("hhreach.operators.erasure.swap_named_table", swap)
+    spark.range(9).selectExpr("cast(id as string) as luid").write.saveAsTable(f"{database}.events")
+    requests = spark.range(10_000_000).where("id % 5000000 = 2").selectExpr("cast(id as string) as luid")
+    assert [tuple(row) for row in erase_households(spark, database, requests, {"events": "luid"}).collect()] == [("events", 1, 1, 8)]
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning(luid" not in plans[0].partition("InMemoryRelation")[0]
+
+
 @pytest.mark.parametrize("stopped_after", ["write", "first name", "second name"])
 def test_swap_is_completed_after_a_stop(spark, database, stopped_after):
     spark.range(5).write.saveAsTable(f"{database}.kept")
